@@ -34,3 +34,15 @@ def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def silver_with_position(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows that still carry the ``file_id`` and ``position`` of their record."""
     return build_silver(records(spark, root), extra=["file_id", "position"])
+
+
+def latest_day(df: DataFrame) -> tuple[int, int, int] | None:
+    """The latest non-NULL (year, month, day) of ``df``: one aggregated row reaches the driver."""
+    from pyspark.sql import functions as F
+
+    row = (df.where(F.col("year").isNotNull() & F.col("month").isNotNull()
+                    & F.col("day").isNotNull())
+           .agg(F.max(F.struct("year", "month", "day")).alias("d")).first())
+    if row is None or row["d"] is None:
+        return None
+    return row["d"]["year"], row["d"]["month"], row["d"]["day"]
