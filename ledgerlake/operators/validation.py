@@ -138,3 +138,37 @@ def schema_drift(records: DataFrame, day_cols: Sequence[str] = ("year", "month",
     rows = with_path_parts(objects, hour=False).select(*day_cols, F.explode(drift).alias("d"))
     return (rows.groupBy(*day_cols, "d.field", "d.kind")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def file_verdict(files: DataFrame) -> DataFrame:
+    """Per-file verdict computed inside each file row: records, bad_records and valid.
+
+    Counting bad records with an array filter keeps the verdict a map-only
+    step, which a stream can emit in append mode with no aggregation state.
+    """
+    parsed = parse_envelopes(files)
+    bad = F.size(F.filter("items", lambda e: _bad_element(e)))
+    records = F.coalesce(F.size("items"), F.lit(0)).cast("bigint")
+    bad_records = F.coalesce(bad, F.lit(0)).cast("bigint")
+    return parsed.withColumns({"records": records, "bad_records": bad_records}) \
+        .withColumn("valid", F.col("status").isNull() & (F.col("bad_records") == 0))
+
+
+def _bad_element(item: Column) -> Column:
+    rec = F.try_variant_get(item, "$", "map<string,variant>")
+    checks = ([_rule_on(rec, n) for n in c.CONTRACT_FIELDS]
+              + [_format_on(rule, rec, n) for rule, names in c.FORMAT_RULES.items() for n in names])
+    return rec.isNull() | F.coalesce(*checks).isNotNull()
+
+
+def _rule_on(rec: Column, name: str) -> Column:
+    value = rec.getItem(name)
+    null_rule = F.lit(None).cast("string") if name in c.NULLABLE_FIELDS else F.lit("null")
+    return (F.when(value.isNull(), F.lit("missing"))
+            .when(is_json_null(value), null_rule)
+            .when(~_field_type_ok(name, value), F.lit("type")))
+
+
+def _format_on(rule: str, rec: Column, name: str) -> Column:
+    text = string_value(rec.getItem(name))
+    return F.when(text.isNotNull() & ~_format_ok(rule, text), F.lit(rule))
