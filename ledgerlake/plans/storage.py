@@ -41,3 +41,30 @@ def scan_day(spark: SparkSession, path: str, year: int, month: int, day: int,
     """One day of a stored table; the equality predicates become partition filters."""
     df = read_table_path(spark, path, fmt)
     return df.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+
+def clear_days(spark: SparkSession, path: str, schema, days, fmt: str = "parquet") -> None:
+    """Empty the given ``(year, month, day)`` partitions of a stored table.
+
+    Dynamic overwrite only replaces partitions that receive rows, so a day
+    whose rows all went away is emptied with a static-partition
+    ``INSERT OVERWRITE`` of no rows through a temporary external table entry;
+    dropping that entry leaves the data in place.
+    """
+    days = [d for d in days if None not in d]
+    if not days:
+        return
+    import uuid
+
+    name = f"ledgerlake_clear_{uuid.uuid4().hex[:12]}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    data_cols = [f for f in schema.fields if f.name not in DAY]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} PARTITIONED BY (year, month, day) "
+              f"LOCATION '{path}'")
+    try:
+        for year, month, day in days:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (year={int(year)}, month={int(month)}, "
+                      f"day={int(day)}) SELECT {empty} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

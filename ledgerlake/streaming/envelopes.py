@@ -20,7 +20,7 @@ from ledgerlake.operators.gold import BUILDERS, GOLD_TABLES
 from ledgerlake.operators.silver import SILVER_SCHEMA, build_silver
 from ledgerlake.operators.validation import file_verdict
 from ledgerlake.plans.layout import Warehouse
-from ledgerlake.plans.storage import write_days
+from ledgerlake.plans.storage import clear_days, write_days
 from ledgerlake.sources.bronze import current_files, envelope_records, field
 
 ENVELOPE_ROW_SCHEMA = T.StructType([
@@ -119,9 +119,23 @@ class SilverRefresher:
                   .where(F.col("year").isNotNull()).persist())
         for name in GOLD_TABLES:
             write_days(BUILDERS[name](stored), self.warehouse.gold(name), mode="replace")
+        self._clear_emptied(touched, silver)
         stored.unpersist()
         touched.unpersist()
 
+    def _clear_emptied(self, touched: DataFrame, rebuilt: DataFrame) -> None:
+        """Empty the partitions of touched days that no live record falls on any more."""
+        kept = rebuilt.select(_day_key(F.col("event_ts")).alias("day_key")).distinct()
+        gone = [r.day_key for r in touched.join(kept, "day_key", "left_anti").collect()
+                if r.day_key != "none"]
+        if not gone:
+            return
+        days = [tuple(int(x) for x in key.split("-")) for key in gone]
+        clear_days(self.spark, self.warehouse.silver, SILVER_SCHEMA, days)
+        for name in GOLD_TABLES:
+            gold = self.warehouse.gold(name)
+            clear_days(self.spark, gold, self.spark.read.parquet(gold).schema, days)
+
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 8) -> None:
         """Process every file that has arrived since the last run, then stop."""
         query = (read_arrivals(self.spark, source_dir, files_per_batch).writeStream
