@@ -7,8 +7,19 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
+def _raw(name: str) -> str:
+    text = (HERE / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
+
 def sql_for(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    """The SQL of ``name`` with ``{silver}`` and ``{fact}`` expanded to their own SQL."""
+    text = _raw(name)
+    if "{fact}" in text:
+        text = text.replace("{fact}", sql_for("gold_sales_fact"))
+    if "{silver}" in text:
+        text = text.replace("{silver}", _raw("silver_build"))
+    return text
 
 
 def available() -> list[str]:
