@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import languages, quality, token_counts, toxicity
+from ledgerlake.llm import fingerprints, languages, main_text, mixing, packing, quality, token_counts, toxicity
 from ledgerlake.sources.tables import read_table
 
 
@@ -69,3 +69,56 @@ def token_count_report(spark: SparkSession, tables_root: str, tokenizer_dir: str
     return token_counts.count_tokens(docs, path).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def main_text_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The main text of every page: page_id, url, text, n_chars."""
+    pages = read_table(spark, tables_root, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fingerprint_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edited copy ends with the beginning of the next document by doc_id instead of its
+    own last half.  near_edited should be well above near_next, the likeness to that next
+    document itself, if the fingerprints are any good.
+    """
+    docs = read_table(spark, tables_root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_anchors(docs, "text", "anchors")
+    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text", "anchors": "next_anchors"})
+    n_chars = F.length("text")
+    replaced = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - replaced), F.substring("next_text", F.lit(1), replaced))
+    docs = fingerprints.with_anchors(docs.withColumn("edited", edited), "edited", "edited_anchors")
+    return docs.select(
+        "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("anchors").alias("fingerprint"),
+        fingerprints.as_text("edited_anchors").alias("edited_fingerprint"),
+        fingerprints.likeness("anchors", "edited_anchors").alias("near_edited"),
+        fingerprints.likeness("anchors", "next_anchors").alias("near_next"))
+
+
+def _words(text: str) -> Column:
+    """Number of words of a text; a null text has none."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), quality.SPACE), "")).cast("long")
+
+
+def packing_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """A place in a padded batch for every document: doc_id, n_words, padded_length, batch, place."""
+    docs = read_table(spark, tables_root, "documents")
+    packed = packing.pack_batches(docs.select(F.col("doc_id").alias("key"), _words("text").alias("length")))
+    return packed.withColumnsRenamed({"key": "doc_id", "length": "n_words"})
+
+
+def source_mix_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes.
+
+    Sources in order of their name, null last, weigh 1, 2, 3 and so on again.  Returns
+    doc_id, size (its words), source_size, target (its source's) and taken.
+    """
+    docs = read_table(spark, tables_root, "documents")
+    sizes = docs.select(F.col("doc_id").alias("key"), "source", _words("text").alias("size"))
+    return mixing.mix_sources(sizes).select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
