@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import fingerprints, languages, main_text, mixing, packing, quality, token_counts, toxicity
+from ledgerlake.llm import (
+    fingerprints,
+    language_model,
+    languages,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+)
 from ledgerlake.sources.tables import read_table
 
 
@@ -122,3 +133,23 @@ def source_mix_report(spark: SparkSession, tables_root: str) -> DataFrame:
     sizes = docs.select(F.col("doc_id").alias("key"), "source", _words("text").alias("size"))
     return mixing.mix_sources(sizes).select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The class of near copies that every document is in: doc_id, class_id, n_links."""
+    docs = read_table(spark, tables_root, "documents").select(F.col("doc_id").alias("key"), "text")
+    return near_duplicates.near_duplicates(docs).withColumnRenamed("key", "doc_id")
+
+
+def language_model_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How probable every document is: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+
+    The model learns from the documents outside part 1 of 5.
+    """
+    docs = read_table(spark, tables_root, "documents").select(F.col("doc_id"), "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = language_model.learn_words(docs.where(_fold(5) != 1), size)
+    scored = language_model.score_texts(docs.withColumnRenamed("doc_id", "key"), model, size)
+    return scored.withColumnRenamed("key", "doc_id").select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

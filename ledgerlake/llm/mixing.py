@@ -25,7 +25,7 @@ from ledgerlake.session import checkpoint_dir
 #: No text is taken more often than this.
 MOST_REPEATS = 3
 #: Texts whose probabilities one call moves together.
-BLOCK_TEXTS = 20_000
+BLOCK_TEXTS = 2_000
 #: Texts of a source that the landing decides, besides the two at most left open.
 LANDING_TEXTS = 14
 _NEAR = 1e-9
