@@ -176,8 +176,8 @@ def connected(links: DataFrame) -> DataFrame:
     Every round a key takes the lowest name among its neighbours, then the name of that
     name, so long chains shorten fast.  Rounds are written to the checkpoint folder.
     """
-    links = links.where("key != root").distinct()
-    both = links.unionByName(links.select(F.col("root").alias("key"), F.col("key").alias("root"))).checkpoint()
+    links = links.where("key != root").distinct().checkpoint()
+    both = links.unionByName(links.select(F.col("root").alias("key"), F.col("key").alias("root")))
     names = both.groupBy("key").agg(F.least("key", F.min("root")).alias("name")).checkpoint()
     while True:
         near = (
@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     least = least_matches()
     firsts = sketched.join(copies, same).where("key = first").dropDuplicates(["key"])
-    in_bands = firsts.select("key", "sketch", F.explode("bands").alias("band"))
+    in_bands = firsts.select("key", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
 
     def tie(table: pa.Table) -> pa.RecordBatch:
@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, VALUES)
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(_candidates(keys, sketches, least))], names=["key", "root"])
 
-    buckets = _in_blocks(in_bands.join(shared, "band"), "band", "size", BUCKET_BLOCK)
+    sharing = in_bands.join(shared, "band").join(firsts.select("key", "sketch"), "key")
+    buckets = _in_blocks(sharing, "band", "size", BUCKET_BLOCK)
     ties = buckets.select("band", "one", "other", "key", "sketch").mapInArrow(
         lambda batches: _by_group(batches, ["band", "one", "other"], tie), "key long, root long")
     groups = connected(ties)
