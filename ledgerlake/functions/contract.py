@@ -38,18 +38,18 @@ FORMAT_RULES = {
     "date": ["dob"],
 }
 
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 UUID_TEXT = (r"^([0-9a-fA-F]{32}"
-             r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$")
+             r"|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\z")
 
 _EMAIL_ATOM = r"[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]+"
 _LABEL = r"[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
-EMAIL_TEXT = rf"^{_EMAIL_ATOM}(\.{_EMAIL_ATOM})*@{_LABEL}(\.{_LABEL})+$"
+EMAIL_TEXT = rf"^{_EMAIL_ATOM}(\.{_EMAIL_ATOM})*@{_LABEL}(\.{_LABEL})+\z"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_TEXT = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_TEXT = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
 def _ipv6_pattern() -> str:
@@ -71,13 +71,13 @@ def _ipv6_pattern() -> str:
             else:
                 right_part = "" if right_max == 0 else rf"({h}(:{h}){{0,{right_max - 1}}})?"
             forms.append(rf"{left_part}::{right_part}")
-    return "^(" + "|".join(f"({f})" for f in forms) + ")$"
+    return "^(" + "|".join(f"({f})" for f in forms) + r")\z"
 
 
 IPV6_TEXT = _ipv6_pattern()
 
 _HOST = r"([A-Za-z0-9._~%!$&'()*+,;=-]+|\[[0-9A-Fa-f:.]+\])"
-URL_TEXT = rf"^[Hh][Tt][Tt][Pp][Ss]?://{_HOST}(:[0-9]{{1,5}})?([/?#][^\s\p{{Cntrl}}]*)?$"
+URL_TEXT = rf"^[Hh][Tt][Tt][Pp][Ss]?://{_HOST}(:[0-9]{{1,5}})?([/?#][^\s\p{{Cntrl}}]*)?\z"
 
 
 def uuid_ok(text: Column) -> Column:

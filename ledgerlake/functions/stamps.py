@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+EVENT_TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def event_stamp(ts: Column) -> Column:
-    """Render a timestamp as landing does: six fraction digits, none when zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(fraction == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    """Render a timestamp as landing does: six fraction digits, none when zero.
+
+    The text of a zone-less timestamp has no trailing zeros and knows no daylight saving.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.when(F.length(text) <= 19, text).otherwise(F.rpad(text, 26, "0"))
 
 
 def calendar_date(text: Column) -> Column:

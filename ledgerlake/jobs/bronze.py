@@ -159,7 +159,7 @@ def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_price_consistency(spark: SparkSession, root: str) -> DataFrame:
-    catalog = landing.checked_catalog(read_table(spark, root, "product_catalog"))
+    catalog = read_table(spark, root, "product_catalog")
     return reports.price_consistency(common.silver(spark, root), catalog)
 
 

@@ -25,7 +25,6 @@ from ledgerlake.operators.quantiles import exact_quantiles
 # statsd type letters and the rule kinds they map to.
 KINDS = {"c": "counter", "g": "gauge", "ms": "observer", "h": "observer"}
 QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,11 @@ def glob_pattern(glob: str) -> str:
             out.append(ch)
         else:
             out.append("\\" + ch)
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Compile the rule table: globs in rule order, then regexes in rule order."""
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} mapping rules exceed the limit of {MAX_RULES}")
     rows = rules.select("rule_no", "match", "match_type", "match_metric_type", "name",
                         "labels").collect()
     compiled = []
@@ -62,7 +58,7 @@ def load_rules(rules: DataFrame) -> list[Rule]:
         if r["match_type"] == "glob":
             pattern, order = glob_pattern(r["match"]), 0
         elif r["match_type"] == "regex":
-            pattern, order = "^(?:" + r["match"] + ")$", 1
+            pattern, order = "^(?:" + r["match"] + r")\z", 1
         else:
             continue
         labels = tuple(sorted((r["labels"] or {}).items()))

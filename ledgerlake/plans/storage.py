@@ -8,8 +8,10 @@ files nor one task per day appear.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DAY = ["year", "month", "day"]
 
@@ -36,10 +38,23 @@ def read_table_path(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.format(fmt).load(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """A stored table, or no rows if nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_day(spark: SparkSession, path: str, year: int, month: int, day: int,
-             fmt: str = "parquet") -> DataFrame:
-    """One day of a stored table; the equality predicates become partition filters."""
-    df = read_table_path(spark, path, fmt)
+             fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """One day of a stored table; the equality predicates become partition filters.
+
+    With a schema, a table that has no rows or was never written gives no rows.
+    """
+    df = read_or_empty(spark, path, schema, fmt) if schema else read_table_path(spark, path, fmt)
     return df.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
 
 
@@ -51,20 +66,31 @@ def clear_days(spark: SparkSession, path: str, schema, days, fmt: str = "parquet
     ``INSERT OVERWRITE`` of no rows through a temporary external table entry;
     dropping that entry leaves the data in place.
     """
-    days = [d for d in days if None not in d]
     if not days:
         return
     import uuid
 
     name = f"ledgerlake_clear_{uuid.uuid4().hex[:12]}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    # Day columns are text here, as only text partitions can be named NULL; the folders are the same.
+    cols = ", ".join(f"`{f.name}` {'string' if f.name in DAY else f.dataType.simpleString()}" for f in schema.fields)
     data_cols = [f for f in schema.fields if f.name not in DAY]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} PARTITIONED BY (year, month, day) "
               f"LOCATION '{path}'")
     try:
         for year, month, day in days:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (year={int(year)}, month={int(month)}, "
-                      f"day={int(day)}) SELECT {empty} WHERE false")
+            parts = ("NULL" if part is None else f"'{int(part)}'" for part in (year, month, day))
+            chosen = ", ".join(f"{column}={part}" for column, part in zip(DAY, parts))
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION ({chosen}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def replace_days(df: DataFrame, path: str, days) -> None:
+    """Make the given ``(year, month, day)`` partitions hold just the rows of ``df``, also if a day has none.
+
+    ``df`` has no rows of other days.
+    """
+    write_days(df, path, mode="replace")
+    filled = {tuple(row) for row in df.select(*DAY).distinct().collect()}
+    clear_days(df.sparkSession, path, df.schema, [day for day in days if day not in filled])

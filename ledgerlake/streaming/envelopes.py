@@ -9,7 +9,6 @@ the previous run stopped and reads no file twice.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +19,7 @@ from ledgerlake.operators.gold import BUILDERS, GOLD_TABLES
 from ledgerlake.operators.silver import SILVER_SCHEMA, build_silver
 from ledgerlake.operators.validation import file_verdict
 from ledgerlake.plans.layout import Warehouse
-from ledgerlake.plans.storage import clear_days, write_days
+from ledgerlake.plans.storage import clear_days, read_or_empty, write_days
 from ledgerlake.sources.bronze import current_files, envelope_records, field
 
 ENVELOPE_ROW_SCHEMA = T.StructType([
@@ -40,24 +39,28 @@ def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 8
 
 
 def validate_arrivals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      files_per_batch: int = 8, dedup_horizon: str = "1 day") -> DataFrame:
-    """Emit one verdict per distinct file as files arrive; return the verdict table.
+                      files_per_batch: int = 8) -> DataFrame:
+    """Emit one verdict per distinct file as files arrive, however late; return the verdict table.
 
-    Copies of a file row share ``file_id`` and ``written_at``; the stream
-    drops them with watermarked deduplication, so state for old ids is
-    released once the watermark passes.  The Parquet sink commits each
-    micro-batch exactly once through its log.
+    Verdicts are stored by the day a file was written.  Copies of a file row share that
+    day, so a micro-batch leaves out files with a stored verdict after reading only its
+    own days, and a micro-batch that is repeated adds nothing.
     """
-    arrivals = read_arrivals(spark, source_dir, files_per_batch)
-    arrivals = arrivals.withColumn("_event", F.col("written_at").cast("timestamp"))
-    unique = (arrivals.withWatermark("_event", dedup_horizon)
-              .dropDuplicates(["file_id", "_event"]).drop("_event"))
-    verdicts = file_verdict(unique).select(*VERDICT_COLUMNS)
-    query = (verdicts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(out_dir))
+    schema = T.StructType([*file_verdict(spark.createDataFrame([], ENVELOPE_ROW_SCHEMA))
+                           .select(*VERDICT_COLUMNS).schema.fields, T.StructField("written_day", T.DateType())])
+
+    def emit(batch: DataFrame, _: int) -> None:
+        files = batch.withColumn("written_day", F.to_date("written_at"))
+        days = [row.written_day for row in files.select("written_day").distinct().collect()]
+        judged = read_or_empty(batch.sparkSession, out_dir, schema).where(F.col("written_day").isin(days))
+        new = batch.dropDuplicates(["file_id"]).join(judged.select("file_id"), "file_id", "left_anti")
+        verdicts = file_verdict(new).select(*VERDICT_COLUMNS, F.to_date("written_at").alias("written_day"))
+        verdicts.write.mode("append").partitionBy("written_day").parquet(out_dir)
+
+    query = (read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(emit)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(verdicts.schema).parquet(out_dir)
+    return read_or_empty(spark, out_dir, schema).select(*VERDICT_COLUMNS)
 
 
 def _day_key(day: F.Column) -> F.Column:
@@ -80,12 +83,6 @@ class SilverRefresher:
         self.warehouse = warehouse
         self.registry = f"{warehouse.root}/bronze_registry"
 
-    def _registry(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.registry)
-        except Exception:
-            return None
-
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
         batch = batch.dropDuplicates(["file_id"])
@@ -94,8 +91,8 @@ class SilverRefresher:
         indexed = batch.join(days.groupBy("file_id").agg(F.collect_set("day_key").alias("days")),
                              "file_id", "left") \
             .withColumn("days", F.coalesce(F.col("days"), F.array().cast("array<string>")))
-        known = self._registry()
-        new = indexed if known is None else indexed.join(known.select("file_id"), "file_id", "left_anti")
+        known = read_or_empty(spark, self.registry, indexed.schema)
+        new = indexed.join(known.select("file_id"), "file_id", "left_anti")
         new.write.mode("append").parquet(self.registry)
         registry = spark.read.parquet(self.registry)
         paths = batch.select("path").distinct()
@@ -126,11 +123,10 @@ class SilverRefresher:
     def _clear_emptied(self, touched: DataFrame, rebuilt: DataFrame) -> None:
         """Empty the partitions of touched days that no live record falls on any more."""
         kept = rebuilt.select(_day_key(F.col("event_ts")).alias("day_key")).distinct()
-        gone = [r.day_key for r in touched.join(kept, "day_key", "left_anti").collect()
-                if r.day_key != "none"]
+        gone = [r.day_key for r in touched.join(kept, "day_key", "left_anti").collect()]
         if not gone:
             return
-        days = [tuple(int(x) for x in key.split("-")) for key in gone]
+        days = [(None,) * 3 if key == "none" else tuple(int(x) for x in key.split("-")) for key in gone]
         clear_days(self.spark, self.warehouse.silver, SILVER_SCHEMA, days)
         for name in GOLD_TABLES:
             gold = self.warehouse.gold(name)

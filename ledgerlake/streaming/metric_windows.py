@@ -1,12 +1,10 @@
 """Per-minute metric windows over a stream of statsd samples.
 
-Samples whose relay delay (``received_at - sent_at``) exceeds the allowed
-lateness are dropped by a row filter, so the result does not depend on how
-the stream is cut into micro-batches.  Windows follow ``sent_at`` and are
-emitted in append mode once the watermark passes them; the watermark delay
-is at least the allowed lateness, so no kept sample ever arrives behind it.
-Windows still open when the input ends are finished with a batch query over
-the same samples, restricted to windows the stream has not emitted.
+Samples that reached the relay too long after they were sent are dropped by a row filter,
+so the result does not depend on how the stream is cut or in which order files are read.
+Accepted samples are stored by the hour they were sent in; each micro-batch adds its own
+and rebuilds the windows of just the hours it touches.  The window table therefore holds
+every window once at any time, and a repeated or restarted batch changes nothing.
 """
 
 from __future__ import annotations
@@ -15,48 +13,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.metrics import Rule, label_key, map_series
+from ledgerlake.plans.storage import read_or_empty
 
 WINDOW = "1 minute"
-LATENESS_SECONDS = 600
-WATERMARK_DELAY = "11 minutes"
+LATENESS = "INTERVAL '10' MINUTE"
 
 
-def _prepare(samples: DataFrame, rules: list[Rule]) -> DataFrame:
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - \
-        F.unix_micros(F.col("sent_at").cast("timestamp"))
-    kept = samples.where(delay <= LATENESS_SECONDS * 1_000_000)
+def _accepted(samples: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Counter and timer samples in time, with their series; timers in seconds."""
+    kept = samples.where(F.expr(f"received_at - sent_at <= {LATENESS}"))
     mapped = map_series(kept, rules).where(F.col("kind").isin("counter", "observer"))
-    return mapped.withColumn("_event", F.col("sent_at").cast("timestamp")) \
-        .withColumn("_labels", label_key()) \
-        .withColumn("_v", F.when(F.col("kind") == "observer", F.col("value") / 1000.0)
-                    .otherwise(F.col("value")))
+    value = F.when(F.col("kind") == "observer", F.col("value") / 1000.0).otherwise(F.col("value"))
+    return mapped.select("sample_id", "sent_at", "series", label_key().alias("label_list"), "kind",
+                         value.alias("value"), F.substring(F.col("sent_at").cast("string"), 1, 13).alias("hour"))
 
 
-def _aggregate(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(F.window("_event", WINDOW).alias("w"), "series", "_labels", "kind")
+def _windows(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(F.window("sent_at", WINDOW).alias("w"), "series", "label_list", "kind", "hour")
             .agg(F.count(F.lit(1)).alias("samples"),
-                 F.sum(F.when(~F.isnan("_v"), F.col("_v"))).alias("value_sum")))
-
-
-def _finish(windows: DataFrame) -> DataFrame:
-    return windows.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "series",
-                          F.map_from_entries("_labels").alias("labels"), "kind", "samples",
-                          "value_sum")
-
-
-def window_rollup(spark: SparkSession, samples_stream: DataFrame, samples_batch: DataFrame,
-                  rules: list[Rule], out_dir: str, checkpoint: str) -> DataFrame:
-    """Run the windowed stream to the end of its input and return every window once."""
-    rows = _prepare(samples_stream, rules).withWatermark("_event", WATERMARK_DELAY) \
-        .dropDuplicates(["sample_id", "_event"])
-    windows = _aggregate(rows)
-    query = (windows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
+                 F.sum(F.when(~F.isnan("value"), F.col("value"))).alias("value_sum"))
+            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "series", "label_list",
+                    "kind", "samples", "value_sum", "hour"))
+
+
+def window_rollup(spark: SparkSession, samples: DataFrame, rules: list[Rule], out_dir: str,
+                  checkpoint: str) -> DataFrame:
+    """Run the stream ``samples`` to the end of its input and return every window once."""
+    empty = _accepted(spark.createDataFrame([], samples.schema), rules)
+    accepted, windows = f"{out_dir}/accepted", f"{out_dir}/windows"
+
+    def process(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        rows = _accepted(batch.dropDuplicates(["sample_id"]), rules).persist()
+        hours = F.col("hour").isin([row.hour for row in rows.select("hour").distinct().collect()])
+        known = read_or_empty(session, accepted, empty.schema).where(hours).select("sample_id")
+        rows.join(known, "sample_id", "left_anti").write.mode("append").partitionBy("hour").parquet(accepted)
+        touched = read_or_empty(session, accepted, empty.schema).where(hours)
+        (_windows(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour").parquet(windows))
+        rows.unpersist()
+
+    query = (samples.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.schema(windows.schema).parquet(out_dir)
-    tail = _aggregate(_prepare(samples_batch.dropDuplicates(["sample_id"]), rules))
-    if watermark:
-        tail = tail.where(F.col("w.end") > F.lit(watermark).cast("timestamp"))
-    return _finish(emitted.unionByName(tail))
+    return read_or_empty(spark, windows, _windows(empty).schema).select(
+        "window_start", "series", F.map_from_entries("label_list").alias("labels"), "kind", "samples", "value_sum")

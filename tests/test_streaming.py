@@ -1,6 +1,5 @@
 import tempfile
 
-from pyspark.sql import functions as F
 
 from ledgerlake.operators.silver import SILVER_COLUMNS, build_silver
 from ledgerlake.plans.layout import Warehouse
@@ -53,4 +52,29 @@ def test_stream_verdicts_once_per_file(spark):
     want = sorted((r.file_id, r.records, r.valid) for r in
                   file_verdict(envelopes(spark, rows).dropDuplicates(["file_id"])).collect())
     assert got == want and len(got) == 4
-    assert F is not None
+
+
+def test_late_file_gets_its_verdict_and_a_restart_adds_none(spark):
+    rows = _rows()
+    late = (9, "s1", path("s1", 2024, 1, 1, 1), ts("2024-01-01 01:00:00"), envelope([record()]))
+    feed, out, checkpoint = (tempfile.mkdtemp(prefix=name) for name in ("feed-", "v-", "ck-"))
+    envelopes(spark, rows).write.mode("append").parquet(f"{feed}/a=0")
+    validate_arrivals(spark, feed, out, checkpoint)
+    envelopes(spark, [late, rows[0]]).write.mode("append").parquet(f"{feed}/a=1")
+    validate_arrivals(spark, feed, out, checkpoint)
+    got = validate_arrivals(spark, feed, out, checkpoint)
+    assert sorted(r.file_id for r in got.collect()) == [1, 2, 3, 4, 9]
+
+
+def test_rewrite_without_dated_records_empties_the_dateless_day(spark):
+    place = path("s1", 2024, 1, 11, 23)
+    feed, checkpoint = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="ck-")
+    refresher = SilverRefresher(spark, Warehouse(tempfile.mkdtemp(prefix="wh-")))
+    undated = envelope([record(event_ts="no date"), record(event_ts="2024-01-11 23:10:00")])
+    envelopes(spark, [(1, "s1", place, ts("2024-01-11 23:10:00"), undated)]).write.parquet(f"{feed}/a=0")
+    refresher.run(feed, checkpoint)
+    assert refresher.silver_table().count() == 2
+    dated = envelope([record(event_ts="2024-01-11 23:20:00")])
+    envelopes(spark, [(2, "s1", place, ts("2024-01-12 01:00:00"), dated)]).write.parquet(f"{feed}/a=1")
+    refresher.run(feed, checkpoint)
+    assert refresher.silver_table().count() == 1
