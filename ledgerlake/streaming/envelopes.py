@@ -55,7 +55,7 @@ def validate_arrivals(spark: SparkSession, source_dir: str, out_dir: str, checkp
         judged = read_or_empty(batch.sparkSession, out_dir, schema).where(F.col("written_day").isin(days))
         new = batch.dropDuplicates(["file_id"]).join(judged.select("file_id"), "file_id", "left_anti")
         verdicts = file_verdict(new).select(*VERDICT_COLUMNS, F.to_date("written_at").alias("written_day"))
-        verdicts.write.mode("append").partitionBy("written_day").parquet(out_dir)
+        verdicts.hint("rebalance", "written_day").write.mode("append").partitionBy("written_day").parquet(out_dir)
 
     query = (read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(emit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

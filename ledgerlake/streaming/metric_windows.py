@@ -2,8 +2,8 @@
 
 Samples that reached the relay too long after they were sent are dropped by a row filter,
 so the result does not depend on how the stream is cut or in which order files are read.
-Accepted samples are stored by the hour they were sent in; each micro-batch adds its own
-and rebuilds the windows of just the hours it touches.  The window table therefore holds
+Accepted samples are stored by the day they were sent on; each micro-batch adds its own
+and rebuilds the windows of just the days it touches.  The window table therefore holds
 every window once at any time, and a repeated or restarted batch changes nothing.
 """
 
@@ -25,15 +25,15 @@ def _accepted(samples: DataFrame, rules: list[Rule]) -> DataFrame:
     mapped = map_series(kept, rules).where(F.col("kind").isin("counter", "observer"))
     value = F.when(F.col("kind") == "observer", F.col("value") / 1000.0).otherwise(F.col("value"))
     return mapped.select("sample_id", "sent_at", "series", label_key().alias("label_list"), "kind",
-                         value.alias("value"), F.substring(F.col("sent_at").cast("string"), 1, 13).alias("hour"))
+                         value.alias("value"), F.substring(F.col("sent_at").cast("string"), 1, 10).alias("day"))
 
 
 def _windows(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(F.window("sent_at", WINDOW).alias("w"), "series", "label_list", "kind", "hour")
+    return (rows.groupBy(F.window("sent_at", WINDOW).alias("w"), "series", "label_list", "kind", "day")
             .agg(F.count(F.lit(1)).alias("samples"),
                  F.sum(F.when(~F.isnan("value"), F.col("value"))).alias("value_sum"))
             .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "series", "label_list",
-                    "kind", "samples", "value_sum", "hour"))
+                    "kind", "samples", "value_sum", "day"))
 
 
 def window_rollup(spark: SparkSession, samples: DataFrame, rules: list[Rule], out_dir: str,
@@ -45,12 +45,12 @@ def window_rollup(spark: SparkSession, samples: DataFrame, rules: list[Rule], ou
     def process(batch: DataFrame, _: int) -> None:
         session = batch.sparkSession
         rows = _accepted(batch.dropDuplicates(["sample_id"]), rules).persist()
-        hours = F.col("hour").isin([row.hour for row in rows.select("hour").distinct().collect()])
-        known = read_or_empty(session, accepted, empty.schema).where(hours).select("sample_id")
-        rows.join(known, "sample_id", "left_anti").write.mode("append").partitionBy("hour").parquet(accepted)
-        touched = read_or_empty(session, accepted, empty.schema).where(hours)
-        (_windows(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour").parquet(windows))
+        days = F.col("day").isin([row.day for row in rows.select("day").distinct().collect()])
+        known = read_or_empty(session, accepted, empty.schema).where(days).select("sample_id")
+        rows.join(known, "sample_id", "left_anti").hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(accepted)
+        touched = read_or_empty(session, accepted, empty.schema).where(days)
+        (_windows(touched).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(windows))
         rows.unpersist()
 
     query = (samples.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
