@@ -189,3 +189,19 @@ def table_scan_day(spark: SparkSession, root: str) -> DataFrame:
     stored = spark.read.schema(SILVER_SCHEMA).parquet(path)
     chosen = common.latest_day(stored) or (0, 0, 0)
     return scan_day(spark, path, *chosen).select(*SILVER_COLUMNS)
+
+
+#: Keys whose values never leave the original bronze.
+SECRET_KEYS = ("password", "ssn", "credit_card", "iban")
+
+
+def bronze_secret_scrub(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every live envelope with its secrets masked; return the records of the copy."""
+    target = scratch_path(spark, "bronze-scrubbed")
+    parts = ["source", *DAY, "hour"]
+    files = bronze.with_path_parts(bronze.parse_envelopes(common.live_files(spark, root)))
+    bronze.write_envelopes(files.withColumn("body", bronze.mask_secrets(F.col("items"), SECRET_KEYS)), target, parts)
+    copy = spark.read.schema("body string, source string, year int, month int, day int, hour int").text(target)
+    path = F.format_string(f"{bronze.ENVELOPE_KEY}/source=%s/year=%d/month=%d/day=%d/hour=%d.json", *parts)
+    rows = bronze.envelope_records(copy.withColumn("path", path), outer=True)
+    return rows.select("path", "position", F.to_json("item").alias("record"))

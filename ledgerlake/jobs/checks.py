@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import common
 from ledgerlake.operators import quality, validation
 from ledgerlake.operators.silver import with_day
+from ledgerlake.plans import runs
+from ledgerlake.plans.layout import Warehouse
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.bronze import envelope_records
 
@@ -115,3 +117,9 @@ def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     files = common.live_files(spark, root)
     verdict = validation.verdicts(files, validation.violations(envelope_records(files)))
     return failed.unionByName(validation.contract_alerts(verdict))
+
+
+def silver_clean_build(spark: SparkSession, root: str) -> DataFrame:
+    """Silver of the records that keep the contract; the others are stored in quarantine with reasons."""
+    warehouse = Warehouse(scratch_path(spark, "clean"))
+    return runs.clean_build(spark, common.live_files(spark, root), warehouse)

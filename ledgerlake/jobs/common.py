@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.gold import build_gold
-from ledgerlake.operators.silver import build_silver
+from ledgerlake.operators.silver import SILVER_SCHEMA, silver_of_files
+from ledgerlake.session import scratch_path
 from ledgerlake.sources.bronze import current_files, envelope_records
 from ledgerlake.sources.tables import read_table
 
@@ -24,16 +25,24 @@ def records(spark: SparkSession, root: str, outer: bool = False) -> DataFrame:
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of every live bronze record (not stored)."""
-    return build_silver(records(spark, root))
+    return silver_of_files(live_files(spark, root))
+
+
+def stored_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver written once, for jobs that build several tables from it."""
+    path = scratch_path(spark, "silver")
+    silver(spark, root).write.parquet(path)
+    return spark.read.schema(SILVER_SCHEMA).parquet(path)
 
 
 def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return build_gold(silver(spark, root))
+    """The five gold tables over silver that is parsed once."""
+    return build_gold(stored_silver(spark, root))
 
 
 def silver_with_position(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows that still carry the ``file_id`` and ``position`` of their record."""
-    return build_silver(records(spark, root), extra=["file_id", "position"])
+    return silver_of_files(live_files(spark, root), extra=["file_id", "position"])
 
 
 def latest_day(df: DataFrame) -> tuple[int, int, int] | None:

@@ -49,3 +49,8 @@ def publish_metrics(spark: SparkSession, mapped: DataFrame, out: str) -> DataFra
 def metrics_export(spark: SparkSession, root: str) -> DataFrame:
     """The whole metrics job: hourly per-series table plus unmapped names, both stored."""
     return publish_metrics(spark, mapped_samples(spark, root), scratch_path(spark, "metrics"))
+
+
+def task_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Starts, outcomes and run times of every orchestrated task per day."""
+    return ops.task_health(mapped_samples(spark, root))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
+from ledgerlake.jobs.bronze import land_responses
 from ledgerlake.operators.gold import BUILDERS
 from ledgerlake.plans import runs, serving
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.plans.storage import write_days
 from ledgerlake.session import scratch_path
-from ledgerlake.sources.bronze import with_path_parts
+from ledgerlake.sources.bronze import landed_files, with_path_parts
 from ledgerlake.sources.tables import read_table
 
 
@@ -79,3 +80,18 @@ SELECT product_id, count(*) AS sales, sum(quantity) AS units,
 FROM {src}
 GROUP BY product_id, year, month, day
 """
+
+
+def missed_hours_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Load what covered files give, then catch up on the files that no successful run took in."""
+    warehouse = Warehouse(scratch_path(spark, "warehouse"))
+    files, log = common.live_files(spark, root), read_table(spark, root, "hourly_runs")
+    runs.load_files(spark, runs.with_coverage(files, log).where("covered"), warehouse)
+    return runs.catch_up(spark, files, log, warehouse)
+
+
+def api_to_star_run(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Land captured API responses, read the landed files back and load them up to the star schema."""
+    warehouse = Warehouse(scratch_path(spark, "warehouse"), fmt)
+    land_responses(spark, root, warehouse.bronze)
+    return runs.load_files(spark, landed_files(spark, warehouse.bronze), warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import common
 from ledgerlake.operators import analytics, gold as gold_ops
 from ledgerlake.operators.dedup import keep_one
-from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, project_record, typed_dates
+from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, projected_files, typed_dates
 from ledgerlake.operators.star import revenue_by_country_product as revenue_rollup
 from ledgerlake.operators.star import star_join as join_star
 from ledgerlake.operators.star import star_revenue as revenue_by
@@ -27,7 +27,7 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
 
 def record_project(spark: SparkSession, root: str) -> DataFrame:
     """The 18 silver fields of each record, raw, with everything personal dropped."""
-    return project_record(common.records(spark, root))
+    return projected_files(common.live_files(spark, root))
 
 
 def cast_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -112,19 +112,19 @@ def revenue_by_country_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.daily_sales_summary(common.gold(spark, root)["gold_sales_fact"])
+    return analytics.daily_sales_summary(gold_ops.sales_fact(common.silver(spark, root)))
 
 
 def top_products_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_products_per_day(common.gold(spark, root)["gold_sales_fact"], 3)
+    return analytics.top_products_per_day(gold_ops.sales_fact(common.silver(spark, root)), 3)
 
 
 def user_spend_summary(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.user_spend_summary(common.gold(spark, root)["gold_sales_fact"])
+    return analytics.user_spend_summary(gold_ops.sales_fact(common.silver(spark, root)))
 
 
 def gold_silver_revenue_gap(spark: SparkSession, root: str) -> DataFrame:
-    silver = common.silver(spark, root)
+    silver = common.stored_silver(spark, root)
     return analytics.revenue_gap(silver, gold_ops.sales_fact(silver))
 
 
@@ -136,7 +136,7 @@ def fact_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.user_attribute_changes(common.gold(spark, root)["gold_user_dim"])
+    return analytics.user_attribute_changes(gold_ops.user_dim(common.silver(spark, root)))
 
 
 def approx_daily_distinct_users(spark: SparkSession, root: str) -> DataFrame:
@@ -145,3 +145,13 @@ def approx_daily_distinct_users(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_amount_quantiles(star(spark, root), "country")
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same users bought, and how much more often than chance."""
+    return analytics.products_bought_together(gold_ops.sales_fact(common.silver(spark, root)))
+
+
+def user_history_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged attributes of every user, from the daily user snapshots."""
+    return analytics.user_history(gold_ops.user_dim(common.silver(spark, root)))

@@ -116,3 +116,43 @@ def approx_amount_quantiles(star: DataFrame, group: str, accuracy: int = 10000)
     out = rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
     return out.select(group, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                       F.col("_q")[2].alias("p99"))
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Per pair of products with common buyers: how many, and the lift over independent purchases.
+
+    Users with the same set of products count as one basket with a weight, so pairs are made
+    once per distinct basket, however many users share it.
+    """
+    bought = fact.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    baskets = (bought.groupBy("user_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("users")))
+    items = baskets.select("basket", "users", F.posexplode("basket").alias("place", "product_a"))
+    buyers = items.groupBy(F.col("product_a").alias("product")).agg(F.sum("users").alias("n"))
+    later = F.slice("basket", F.col("place") + 2, F.size("basket"))
+    pairs = (items.select("users", "product_a", F.explode(later).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("users").alias("buyers")))
+    everyone = baskets.agg(F.sum("users")).scalar()
+    lift = F.col("buyers").cast("double") * everyone / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return (pairs.join(buyers.select(F.col("product").alias("product_a"), F.col("n").alias("buyers_a")), "product_a")
+            .join(buyers.select(F.col("product").alias("product_b"), F.col("n").alias("buyers_b")), "product_b")
+            .select("product_a", "product_b", "buyers", "buyers_a", "buyers_b", lift.alias("lift")))
+
+
+def user_history(users: DataFrame) -> DataFrame:
+    """One row per user and period of equal attributes on successive active days.
+
+    A period lasts until the day before the next one starts; the last has no end.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("_day")
+    state = F.struct(*USER_ATTRIBUTES)
+    rows = users.where(F.col("user_id").isNotNull()).withColumns({"_day": _day_date(), "_state": state})
+    starts = (~F.equal_null(F.col("_state"), F.lag("_state").over(by_day))).cast("int")
+    rows = rows.withColumn("_starts", starts).withColumn("_period", F.sum("_starts").over(by_day))
+    periods = rows.groupBy("user_id", "_period").agg(
+        F.min_by("_state", "_day").alias("_state"), F.min("_day").alias("valid_from"),
+        F.count(F.lit(1)).alias("active_days"))
+    following = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return (periods.withColumn("valid_to", F.date_sub(following, 1))
+            .select("user_id", "_state.*", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), "active_days"))

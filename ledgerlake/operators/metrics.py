@@ -175,3 +175,32 @@ def timer_quantiles(mapped: DataFrame, accuracy: int = 10000) -> DataFrame:
                       *[F.col("_q")[i].alias(name) for i, name in enumerate(QUANTILES)])
 
 
+
+
+def task_health(mapped: DataFrame) -> DataFrame:
+    """Per day and task: starts, successes, failures, retries, and median and longest run in seconds.
+
+    A task is known by its labels env, dag_id and task_id; a missing label is a value of its own.
+    """
+    task = F.struct(F.to_date("sent_at").alias("day"), *[F.col("labels")[name].alias(name) for name in ("env", "dag_id", "task_id")])
+    used = (((F.col("kind") == "counter") & F.col("series").isin("orch_task_start", "orch_task_finish"))
+            | ((F.col("kind") == "observer") & (F.col("series") == "orch_task_duration")))
+    rows = mapped.where(F.col("matched") & used).select(
+        task.alias("task"), "series", F.col("labels")["state"].alias("state"), "sample_id",
+        F.when(~F.isnan("value"), F.col("value")).alias("value"))
+
+    def total(condition: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("value"))), F.lit(0.0))
+
+    seconds = F.when(F.col("series") == "orch_task_duration", F.col("value") / 1000.0)
+    finished = "series = 'orch_task_finish' AND state = "
+    sums = rows.groupBy("task").agg(
+        total("series = 'orch_task_start'").alias("started"), total(finished + "'success'").alias("succeeded"),
+        total(finished + "'failed'").alias("failed"), total(finished + "'up_for_retry'").alias("retried"),
+        F.max(seconds).alias("max_seconds"))
+    durations = rows.select("task", "sample_id", seconds.alias("seconds")).where("seconds IS NOT NULL")
+    medians = exact_quantiles(durations, ["task"], "seconds", "sample_id", {"median_seconds": 0.5})
+    ended = F.col("succeeded") + F.col("failed")
+    return sums.join(medians, "task", "left").select(
+        "task.*", "started", "succeeded", "failed", "retried",
+        F.when(ended != 0, F.col("failed") / ended).alias("failure_share"), "median_seconds", "max_seconds")

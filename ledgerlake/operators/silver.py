@@ -18,7 +18,7 @@ from ledgerlake.functions.keys import date_key, location_key
 from ledgerlake.functions.stamps import calendar_date, event_date
 from ledgerlake.functions.variants import (lenient_text, number_as_double, raw_text,
                                            string_value, whole_number_as_long)
-from ledgerlake.sources.bronze import field
+from ledgerlake.sources.bronze import envelope_records, field
 
 DAY = ["year", "month", "day"]
 
@@ -36,6 +36,9 @@ _TEXT = ["user_id", "firstname", "lastname", "gender", "job", "ip_address", "add
          "street_address", "city", "state", "postal_code", "country", "product_id",
          "product_name"]
 
+# Record keys of the text columns.
+TEXT_KEYS = [key for key, name in PROJECTED_FIELDS if name in _TEXT]
+
 SILVER_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("firstname", T.StringType()),
     T.StructField("lastname", T.StringType()), T.StructField("gender", T.StringType()),
@@ -96,6 +99,16 @@ def build_silver(records: DataFrame, extra: list[str] | None = None) -> DataFram
     return typed.select(*extra, *SILVER_COLUMNS)
 
 
+def silver_of_files(files: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Silver rows of every record of the given files; numbers in text columns keep their characters."""
+    return build_silver(envelope_records(files, as_text=TEXT_KEYS), extra)
+
+
+def projected_files(files: DataFrame) -> DataFrame:
+    """The 18 kept keys of every object record of the given files, numbers as they were written."""
+    return project_record(envelope_records(files, as_text=[key for key, _ in PROJECTED_FIELDS]))
+
+
 def with_day(df: DataFrame) -> DataFrame:
     """Rows that belong to a day (year, month and day all present)."""
     return df.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())

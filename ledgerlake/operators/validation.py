@@ -94,6 +94,13 @@ def violations(records: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFram
     return per_key.unionByName(non_objects)
 
 
+def with_violations(records: DataFrame) -> DataFrame:
+    """Add ``violations``: all broken (field, rule) pairs of a record, empty for a clean one."""
+    found = F.filter(F.array(*_checks(ALL_RULES)), lambda v: v["rule"].isNotNull())
+    not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("not_object").alias("rule")))
+    return records.withColumn("violations", F.when(F.col("rec").isNull(), not_object).otherwise(found))
+
+
 def file_shapes(files: DataFrame) -> DataFrame:
     """Per file: ``file_id, path, records`` (array length, 0 when none) and ``status``."""
     parsed = parse_envelopes(files)

@@ -12,6 +12,8 @@ decide what to make of them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def distinct_files(envelopes: DataFrame) -> DataFrame:
             .where(F.col("_copy_rank") == 1).drop("_copy_rank"))
 
 
+def numbers_as_text(body: Column, keys: Sequence[str]) -> Column:
+    """Turn JSON numbers under the given keys into JSON strings of the same characters.
+
+    Parsing keeps the value of a number but not how it was written (``25.50``).  Inside a JSON
+    string a quote is escaped, so the pattern never matches there.
+    """
+    key = rf'("(?<!\\")(?:{"|".join(keys)})"\s*+:\s*+(?=[-\d]))'
+    number = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+    return F.regexp_replace(body, key + number, '$1"$2"')
+
+
 def parse_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     """Parse each body once: ``doc`` (variant), ``items`` (the record array) and ``status``.
 
@@ -67,13 +80,17 @@ def parse_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumn("status", status).drop("doc")
 
 
-def envelope_records(files: DataFrame, outer: bool = False, body: str = "body") -> DataFrame:
+def envelope_records(files: DataFrame, outer: bool = False, body: str = "body",
+                     as_text: Sequence[str] = ()) -> DataFrame:
     """One row per element of each file's record array, with 0-based ``position``.
 
     ``item`` is the element as a variant and ``rec`` the element as
     ``map<string, variant>`` when it is a JSON object (NULL otherwise).  With
-    ``outer`` a file without records keeps one row with NULL position.
+    ``outer`` a file without records keeps one row with NULL position.  Numbers
+    under the keys ``as_text`` are read as strings of the same characters.
     """
+    if as_text:
+        files = files.withColumn(body, numbers_as_text(F.col(body), as_text))
     parsed = parse_envelopes(files, body)
     explode = F.posexplode_outer if outer else F.posexplode
     keep = [c for c in parsed.columns if c != "items"]
@@ -109,6 +126,24 @@ def read_envelope_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(root).withColumnRenamed("value", "body")
 
 
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes landed by hour, as ``file_id, path, body``; the hour is the id."""
+    files = spark.read.schema("value string, year int, month int, day int, hour int").text(root)
+    path = F.format_string(f"{ENVELOPE_KEY}/year=%d/month=%d/day=%d/hour=%d.json", *DAY, "hour")
+    hour = F.col("year") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")
+    return files.select(hour.cast("bigint").alias("file_id"), path.alias("path"), F.col("value").alias("body"))
+
+
+def mask_secrets(items: Column, secrets: Sequence[str]) -> Column:
+    """JSON text of an envelope whose object records have ``***`` for every non-null secret."""
+    def masked(item: Column) -> Column:
+        values = F.transform_values(as_object(item), lambda key, value: F.when(
+            key.isin(*secrets) & ~F.is_variant_null(value), F.lit("***").cast("variant")).otherwise(value))
+        return F.coalesce(F.to_json(values), F.to_json(item))
+    records = F.array_join(F.transform(items, masked), ", ")
+    return F.concat(F.lit(f'{{"{ENVELOPE_KEY}": ['), F.coalesce(records, F.lit("")), F.lit("]}"))
+
+
 def envelope_body(items: Column) -> Column:
     """Serialise an array of variants as a bronze envelope."""
     return F.to_json(F.struct(items.alias(ENVELOPE_KEY)))

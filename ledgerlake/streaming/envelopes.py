@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.stamps import event_date
 from ledgerlake.functions.variants import string_value
 from ledgerlake.operators.gold import BUILDERS, GOLD_TABLES
-from ledgerlake.operators.silver import SILVER_SCHEMA, build_silver
+from ledgerlake.operators.silver import SILVER_SCHEMA, silver_of_files
 from ledgerlake.operators.validation import file_verdict
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.plans.storage import clear_days, read_or_empty, write_days
@@ -106,7 +106,7 @@ class SilverRefresher:
                   .join(touched, "day_key", "left_semi").select("file_id").distinct())
         files = (registry.join(live.select("file_id"), "file_id", "left_semi")
                  .join(wanted, "file_id", "left_semi").drop("days"))
-        silver = build_silver(envelope_records(files))
+        silver = silver_of_files(files)
         silver = silver.withColumn("day_key", _day_key(F.col("event_ts"))) \
             .join(touched, "day_key", "left_semi").drop("day_key")
         write_days(silver, self.warehouse.silver, mode="replace")
