@@ -53,4 +53,7 @@ def metrics_export(spark: SparkSession, root: str) -> DataFrame:
 
 def task_health_report(spark: SparkSession, root: str) -> DataFrame:
     """Starts, outcomes and run times of every orchestrated task per day."""
-    return ops.task_health(mapped_samples(spark, root))
+    path = scratch_path(spark, "mapped-samples")
+    # Stored, so that filters and both aggregates read the mapping instead of repeating all rules.
+    mapped_samples(spark, root).select("sample_id", "sent_at", "series", "labels", "kind", "matched", "value").write.parquet(path)
+    return ops.task_health(spark.read.parquet(path))
