@@ -138,7 +138,7 @@ def api_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_hour_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hour_coverage(common.live_files(spark, root))
+    return reports.hour_coverage(common.live_paths(spark, root))
 
 
 def rewritten_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def rewritten_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def missed_run_report(spark: SparkSession, root: str) -> DataFrame:
     runs = read_table(spark, root, "hourly_runs")
-    return reports.run_issues(runs, common.live_files(spark, root))
+    return reports.run_issues(runs, common.live_paths(spark, root))
 
 
 def late_record_report(spark: SparkSession, root: str) -> DataFrame:

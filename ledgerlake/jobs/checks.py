@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
 from ledgerlake.operators import quality, validation
-from ledgerlake.operators.silver import with_day
+from ledgerlake.operators.silver import silver_of_files
 from ledgerlake.plans import runs
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.session import scratch_path
-from ledgerlake.sources.bronze import envelope_records
 
 DAY = ["year", "month", "day"]
 
@@ -46,12 +45,7 @@ def contract_date(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_files(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     """Store violation rows, verdicts and alerts of ``files`` under ``out``; return the verdicts."""
-    files = files.persist()
-    validation.violations(envelope_records(files)).write.mode("overwrite").parquet(f"{out}/violations")
-    found = spark.read.parquet(f"{out}/violations")
-    validation.verdicts(files, found).write.mode("overwrite").parquet(f"{out}/verdicts")
-    files.unpersist()
-    verdict = spark.read.parquet(f"{out}/verdicts")
+    verdict = runs.store_verdicts(spark, files, f"{out}/violations", f"{out}/verdicts")
     validation.contract_alerts(verdict).write.mode("overwrite").parquet(f"{out}/alerts")
     return verdict
 
@@ -62,11 +56,8 @@ def envelope_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_verdict(spark: SparkSession, root: str) -> DataFrame:
-    files = common.live_files(spark, root)
-    verdict = validation.verdicts(files, validation.violations(envelope_records(files)))
-    non_empty = F.col("reason").isNull() | (F.col("reason") == "bad_records")
-    return verdict.select("file_id", "records", "bad_records",
-                          (non_empty & (F.col("bad_records") == 0)).alias("valid"))
+    judged = validation.judge_records(common.live_files(spark, root))
+    return validation.verdicts(judged).select("file_id", "records", "bad_records", "valid")
 
 
 def batch_non_empty(spark: SparkSession, root: str) -> DataFrame:
@@ -113,9 +104,9 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert rows for failed expectations and invalid envelopes."""
-    failed = quality.quality_alerts(quality.daily_checks(common.silver(spark, root)))
     files = common.live_files(spark, root)
-    verdict = validation.verdicts(files, validation.violations(envelope_records(files)))
+    failed = quality.quality_alerts(quality.daily_checks(silver_of_files(files)))
+    verdict = validation.verdicts(validation.judge_records(files))
     return failed.unionByName(validation.contract_alerts(verdict))
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.gold import build_gold
 from ledgerlake.operators.silver import SILVER_SCHEMA, silver_of_files
 from ledgerlake.session import scratch_path
-from ledgerlake.sources.bronze import current_files, envelope_records
+from ledgerlake.sources.bronze import current_files, envelope_records, replaced_rows
 from ledgerlake.sources.tables import read_table
 
 
@@ -16,7 +17,25 @@ def envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_files(spark: SparkSession, root: str) -> DataFrame:
-    return current_files(envelopes(spark, root))
+    """Live rows of the envelope table, found without moving file bodies.
+
+    The positions of the few replaced rows are stored first, so Spark knows their size when it
+    plans to leave them out: up to its broadcast threshold, no body is shuffled for it.  Only a
+    table in fewer files than there are cores is dealt out anew, so that all cores parse.
+    """
+    position = ["_file", "_row"]
+    rows = envelopes(spark, root).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    path = scratch_path(spark, "replaced")
+    replaced_rows(rows, position).write.parquet(path)
+    live = rows.join(spark.read.parquet(path), position, "left_anti").drop(*position)
+    cores = spark.sparkContext.defaultParallelism
+    return live.repartition(cores, "path") if len(rows.inputFiles()) < cores else live
+
+
+def live_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Live rows of the envelope table without their bodies."""
+    return current_files(envelopes(spark, root).drop("body"))
 
 
 def records(spark: SparkSession, root: str, outer: bool = False) -> DataFrame:
@@ -47,8 +66,6 @@ def silver_with_position(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_day(df: DataFrame) -> tuple[int, int, int] | None:
     """The latest non-NULL (year, month, day) of ``df``: one aggregated row reaches the driver."""
-    from pyspark.sql import functions as F
-
     row = (df.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                     & F.col("day").isNotNull())
            .agg(F.max(F.struct("year", "month", "day")).alias("d")).first())

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
 from ledgerlake.jobs.bronze import land_responses
-from ledgerlake.operators.gold import BUILDERS
 from ledgerlake.plans import runs, serving
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.plans.storage import write_days
@@ -36,13 +35,7 @@ def hourly_sales_run(spark: SparkSession, root: str) -> DataFrame:
 
 def day_backfill_replace(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver and gold for every event day present, replacing those partitions."""
-    silver = common.silver(spark, root)
-    row = (silver.where(F.col("year").isNotNull())
-           .agg(F.min(F.make_date("year", "month", "day")).alias("first"),
-                F.max(F.make_date("year", "month", "day")).alias("last")).first())
-    first = row["first"] or dt.date(1970, 1, 1)
-    last = row["last"] or first
-    return runs.backfill_days(spark, common.live_files(spark, root), first, last,
+    return runs.backfill_days(spark, common.live_files(spark, root), None, None,
                               Warehouse(scratch_path(spark, "warehouse")))
 
 
@@ -56,10 +49,8 @@ def append_mode_replay(spark: SparkSession, root: str) -> DataFrame:
 def serving_catalog_register(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the five gold tables, then register them in the analytics database."""
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
-    silver = common.silver(spark, root).persist()
-    for name, build in BUILDERS.items():
-        write_days(build(silver), warehouse.gold(name), mode="replace")
-    silver.unpersist()
+    for name, table in common.gold(spark, root).items():
+        write_days(table, warehouse.gold(name), mode="replace")
     return serving.register_gold(spark, warehouse)
 
 

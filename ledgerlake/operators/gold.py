@@ -10,6 +10,8 @@ location per day: a repeated purchase is dropped, not summed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,28 +37,29 @@ def line_amount(unit_price: str = "unit_price", quantity: str = "quantity"):
     return F.col(unit_price) * F.col(quantity)
 
 
-def user_dim(silver: DataFrame) -> DataFrame:
-    return keep_one(with_day(silver).select(*USER_DIM), ["user_id", *DAY])
+def user_dim(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return keep_one(with_day(silver).select(*per, *USER_DIM), [*per, "user_id", *DAY])
 
 
-def location_dim(silver: DataFrame) -> DataFrame:
-    return keep_one(with_day(silver).select(*LOCATION_DIM), ["location_id", *DAY])
+def location_dim(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return keep_one(with_day(silver).select(*per, *LOCATION_DIM), [*per, "location_id", *DAY])
 
 
-def date_dim(silver: DataFrame) -> DataFrame:
-    return with_day(silver).select(*DATE_DIM).distinct()
+def date_dim(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return with_day(silver).select(*per, *DATE_DIM).distinct()
 
 
-def product_dim(silver: DataFrame) -> DataFrame:
-    return keep_one(with_day(silver).select(*PRODUCT_DIM), ["product_id", *DAY])
+def product_dim(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return keep_one(with_day(silver).select(*per, *PRODUCT_DIM), [*per, "product_id", *DAY])
 
 
-def sales_fact(silver: DataFrame) -> DataFrame:
-    rows = with_day(silver).select(*FACT_KEYS, "quantity", "unit_price", *DAY)
-    kept = keep_one(rows, [*FACT_KEYS, *DAY], order=["quantity", "unit_price"])
-    return kept.withColumn("amount_spent", line_amount()).select(*SALES_FACT)
+def sales_fact(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    rows = with_day(silver).select(*per, *FACT_KEYS, "quantity", "unit_price", *DAY)
+    kept = keep_one(rows, [*per, *FACT_KEYS, *DAY], order=["quantity", "unit_price"])
+    return kept.withColumn("amount_spent", line_amount()).select(*per, *SALES_FACT)
 
 
+#: Each table is built on its own for every value of the further columns ``per``, such as a run.
 BUILDERS = {
     "gold_user_dim": user_dim,
     "gold_location_dim": location_dim,

@@ -18,9 +18,8 @@ from ledgerlake.functions import contract as c
 from ledgerlake.functions.stamps import calendar_date
 from ledgerlake.functions.variants import (is_json_null, is_json_number, is_json_string,
                                            string_value, whole_number_as_long)
-from ledgerlake.sources.bronze import field, parse_envelopes, with_path_parts
+from ledgerlake.sources.bronze import envelope_records, field, parse_envelopes, with_path_parts
 
-VIOLATION_COLUMNS = ["file_id", "position", "field", "rule"]
 ALL_RULES = ("fields", "uuid", "email", "ip", "url", "date")
 
 
@@ -75,30 +74,41 @@ def _checks(rules: Sequence[str]) -> list[Column]:
     return out
 
 
-def violations(records: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
-    """Violation rows of every record (``records`` as from ``envelope_records``).
+def with_violations(records: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
+    """Add ``violations``: all broken (field, rule) pairs of a record, empty for a clean one.
 
-    A non-object element gives one row with NULL field and rule
-    'not_object' when the field rule is checked.  One narrow projection; no
-    shuffle.
+    An element that is no object has the pair (NULL, 'not_object') when the field rule is
+    checked.  ``records`` are as from ``envelope_records``; a file without records has none.
     """
-    objects = records.where(F.col("rec").isNotNull())
     found = F.filter(F.array(*_checks(rules)), lambda v: v["rule"].isNotNull())
-    per_key = (objects.select("file_id", "position", F.explode(found).alias("v"))
-               .select("file_id", "position", "v.field", "v.rule"))
-    if "fields" not in rules:
-        return per_key
-    non_objects = (records.where(F.col("rec").isNull() & F.col("position").isNotNull())
-                   .select("file_id", "position", F.lit(None).cast("string").alias("field"),
-                           F.lit("not_object").alias("rule")))
-    return per_key.unionByName(non_objects)
-
-
-def with_violations(records: DataFrame) -> DataFrame:
-    """Add ``violations``: all broken (field, rule) pairs of a record, empty for a clean one."""
-    found = F.filter(F.array(*_checks(ALL_RULES)), lambda v: v["rule"].isNotNull())
     not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("not_object").alias("rule")))
-    return records.withColumn("violations", F.when(F.col("rec").isNull(), not_object).otherwise(found))
+    is_element = F.col("position").isNotNull() & F.lit("fields" in rules)
+    return records.withColumn("violations", F.when(F.col("rec").isNotNull(), found)
+                              .when(is_element, not_object).otherwise(F.slice(not_object, 1, 0)))
+
+
+def judge_records(files: DataFrame) -> DataFrame:
+    """Every record of the files with its violations: file_id, path, status, position, violations.
+
+    A file without records has one row with a NULL position.  Violation rows and verdicts both
+    follow from this table, so bodies are parsed once.
+    """
+    return with_violations(envelope_records(files, outer=True)).select(
+        "file_id", "path", "status", "position", "violations")
+
+
+def violation_rows(judged: DataFrame) -> DataFrame:
+    """One row per violation.
+
+    The outer explode keeps Spark from adding a filter that would run all checks a second time.
+    """
+    return (judged.select("file_id", "position", F.explode_outer("violations").alias("v"))
+            .where(F.col("v").isNotNull()).select("file_id", "position", "v.field", "v.rule"))
+
+
+def violations(records: DataFrame, rules: Sequence[str] = ALL_RULES) -> DataFrame:
+    """Violation rows of every record (``records`` as from ``envelope_records``), without a shuffle."""
+    return violation_rows(with_violations(records, rules))
 
 
 def file_shapes(files: DataFrame) -> DataFrame:
@@ -108,20 +118,16 @@ def file_shapes(files: DataFrame) -> DataFrame:
                          .alias("records"), "status")
 
 
-def verdicts(files: DataFrame, found: DataFrame) -> DataFrame:
-    """One verdict per file from its shape and its violation rows.
+def verdicts(judged: DataFrame) -> DataFrame:
+    """One verdict per file from its judged records.
 
     ``reason`` is unparsable, no_list, empty, bad_records or NULL; ``valid``
     is true exactly when there is no reason.
     """
-    bad = (found.select("file_id", "position").distinct()
-           .groupBy("file_id").agg(F.count(F.lit(1)).alias("bad_records")))
-    shaped = file_shapes(files).join(bad, "file_id", "left") \
-        .withColumn("bad_records", F.coalesce(F.col("bad_records"), F.lit(0)).cast("bigint"))
-    reason = F.coalesce(F.col("status"),
-                        F.when(F.col("bad_records") > 0, F.lit("bad_records")))
-    return shaped.select("file_id", "path", "records", "bad_records", reason.alias("reason"),
-                         reason.isNull().alias("valid"))
+    reason = F.coalesce(F.col("status"), F.when(F.col("bad_records") > 0, F.lit("bad_records")))
+    return (judged.groupBy("file_id", "path", "status")
+            .agg(F.count("position").alias("records"), F.count_if(F.size("violations") > 0).alias("bad_records"))
+            .select("file_id", "path", "records", "bad_records", reason.alias("reason"), reason.isNull().alias("valid")))
 
 
 def contract_alerts(verdict: DataFrame) -> DataFrame:

@@ -86,11 +86,17 @@ def clear_days(spark: SparkSession, path: str, schema, days, fmt: str = "parquet
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_days(df: DataFrame, path: str, days) -> None:
+def filled_days(df: DataFrame) -> set[tuple]:
+    """The different ``(year, month, day)`` of a table."""
+    return {tuple(row) for row in df.select(*DAY).distinct().collect()}
+
+
+def replace_days(df: DataFrame, path: str, days, filled: set[tuple] | None = None) -> None:
     """Make the given ``(year, month, day)`` partitions hold just the rows of ``df``, also if a day has none.
 
-    ``df`` has no rows of other days.
+    ``df`` has no rows of other days.  ``filled`` names the days that it has rows of, where the
+    caller knows them; otherwise ``df`` is evaluated once more to find out.
     """
     write_days(df, path, mode="replace")
-    filled = {tuple(row) for row in df.select(*DAY).distinct().collect()}
+    filled = filled_days(df) if filled is None else filled
     clear_days(df.sparkSession, path, df.schema, [day for day in days if day not in filled])

@@ -46,6 +46,16 @@ def current_files(envelopes: DataFrame) -> DataFrame:
             .where(F.col("_live_rank") == 1).drop("_live_rank"))
 
 
+def replaced_rows(rows: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Positions of the rows that are not live: earlier writes of a path, and all but one copy of a row.
+
+    ``position`` names the columns that tell rows apart.  File bodies are not read.
+    """
+    order = Window.partitionBy("path").orderBy(F.col("written_at").desc(), F.col("file_id").desc(), *position)
+    narrow = rows.select("path", "written_at", "file_id", *position)
+    return narrow.withColumn("_live_rank", F.row_number().over(order)).where("_live_rank > 1").select(*position)
+
+
 def distinct_files(envelopes: DataFrame) -> DataFrame:
     """Every landed file once, including files a later write replaced."""
     order = Window.partitionBy("file_id").orderBy(F.col("written_at").desc())
@@ -88,14 +98,19 @@ def envelope_records(files: DataFrame, outer: bool = False, body: str = "body",
     ``map<string, variant>`` when it is a JSON object (NULL otherwise).  With
     ``outer`` a file without records keeps one row with NULL position.  Numbers
     under the keys ``as_text`` are read as strings of the same characters.
+
+    The explode is always an outer one, as Spark would run the whole parsing a second time to
+    leave out files without records before an inner one.  Elements are made objects ahead of it
+    for the same reason: a filter on ``rec`` then reads a value that is there.
     """
     if as_text:
         files = files.withColumn(body, numbers_as_text(F.col(body), as_text))
     parsed = parse_envelopes(files, body)
-    explode = F.posexplode_outer if outer else F.posexplode
+    elements = F.transform("items", lambda item: F.struct(item.alias("item"), as_object(item).alias("rec")))
     keep = [c for c in parsed.columns if c != "items"]
-    exploded = parsed.select(*keep, explode("items").alias("position", "item"))
-    return exploded.withColumn("rec", as_object(F.col("item")))
+    exploded = parsed.select(*keep, F.posexplode_outer(elements).alias("position", "_element"))
+    records = exploded.select(*keep, "position", "_element.item", "_element.rec")
+    return records if outer else records.where(F.col("position").isNotNull())
 
 
 def live_records(envelopes: DataFrame, outer: bool = False) -> DataFrame:

@@ -89,4 +89,3 @@ def test_unmapped_names_report(spark):
     df = _samples(spark, [("a.b", "c", 1.0), ("a.b", "c", 1.0), ("e.pool.p", "g", 1.0)])
     out = metrics.unmapped_names(metrics.map_series(df, rules)).collect()
     assert [(r.name, r.series, r.samples) for r in out] == [("a.b", "a_b", 2)]
-    assert F is not None

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from ledgerlake.operators import validation
 from ledgerlake.sources.bronze import envelope_records
 from tests.builders import DROP, envelope, envelopes, path, record, ts
@@ -47,7 +45,7 @@ def test_verdicts_and_row_level_verdicts_agree(spark):
             (4, "s1", p, ts("2024-01-11 10:00:00"), "{bad"),
             (5, "s1", p, ts("2024-01-11 10:00:00"), '{"x": 1}')]
     files = envelopes(spark, rows)
-    verdict = validation.verdicts(files, validation.violations(envelope_records(files)))
+    verdict = validation.verdicts(validation.judge_records(files))
     got = {r.file_id: (r.records, r.bad_records, r.reason, r.valid) for r in verdict.collect()}
     assert got == {1: (3, 2, "bad_records", False), 2: (1, 0, None, True),
                    3: (0, 0, "empty", False), 4: (0, 0, "unparsable", False),
@@ -64,4 +62,3 @@ def test_schema_drift_counts_records_per_day(spark):
     out = validation.schema_drift(envelope_records(envelopes(spark, rows))) \
         .select("field", "kind", "records").collect()
     assert sorted(tuple(r) for r in out) == [("job", "missing", 1), ("nickname", "extra", 2)]
-    assert F is not None
