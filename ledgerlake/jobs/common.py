@@ -28,7 +28,7 @@ def live_files(spark: SparkSession, root: str) -> DataFrame:
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     path = scratch_path(spark, "replaced")
     replaced_rows(rows, position).write.parquet(path)
-    live = rows.join(spark.read.parquet(path), position, "left_anti").drop(*position)
+    live = rows.join(spark.read.schema("_file string, _row long").parquet(path), position, "left_anti").drop(*position)
     cores = spark.sparkContext.defaultParallelism
     return live.repartition(cores, "path") if len(rows.inputFiles()) < cores else live
 
