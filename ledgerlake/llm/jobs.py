@@ -97,12 +97,13 @@ def fingerprint_report(spark: SparkSession, tables_root: str) -> DataFrame:
     document itself, if the fingerprints are any good.
     """
     docs = read_table(spark, tables_root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_anchors(docs, "text", "anchors")
-    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text", "anchors": "next_anchors"})
+    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text"})
     n_chars = F.length("text")
     replaced = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - replaced), F.substring("next_text", F.lit(1), replaced))
-    docs = fingerprints.with_anchors(docs.withColumn("edited", edited), "edited", "edited_anchors")
+    docs = docs.withColumn("edited", edited)
+    for text, name in (("text", "anchors"), ("next_text", "next_anchors"), ("edited", "edited_anchors")):
+        docs = fingerprints.with_anchors(docs, text, name)
     return docs.select(
         "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprints.as_text("anchors").alias("fingerprint"),

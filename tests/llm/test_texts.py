@@ -164,3 +164,35 @@ def test_fingerprints_and_next_rows(spark, odd):
     rows = {r.doc_id: r for r in docs.withColumn("near", fingerprints.likeness("anchors", "others")).collect()}
     assert [rows[i].after for i in range(len(ODD))] == [*ODD[1:], ODD[0]]
     assert rows[6].near == 1.0 and 0.7 < rows[7].near < 1.0 and rows[8].near == 0.0
+
+
+def test_fingerprints_keep_a_passage_that_long_texts_share(spark):
+    passage = " ".join(f"shared{i}" for i in range(50))
+    one, other = (" ".join(f"{name}{i}" for i in range(3000)) for name in ("left", "right"))
+    rows = [(f"{one} {passage}", f"{passage} {other}"), (one, other), (f"{one} {other}", f"{other} {one} {passage}"),
+            ("a b c d e " * 40, "a b c d e " * 20)]
+    docs = spark.createDataFrame(rows, "one string, other string")
+    docs = fingerprints.with_anchors(fingerprints.with_anchors(docs, "one", "a"), "other", "b")
+    shared, apart, swapped, repeated = docs.withColumn("near", fingerprints.likeness("a", "b")).collect()
+    common = {a >> 32 for a in shared.a} & {b >> 32 for b in shared.b}
+    assert len(shared.a) > 1000 and len(common) > 10
+    assert shared.near == pytest.approx(len(common) / (len(shared.a) + len(shared.b) - len(common)))
+    assert {a & 0xFFFFFFFF for a in shared.a if a >> 32 in common} <= set(range(3000, 3047))
+    assert apart.near == 0.0 and 0.3 < swapped.near < 0.4
+    assert repeated.near == pytest.approx(0.5, abs=0.02)
+
+
+def test_likeness_equals_a_plain_search_for_the_longest_common_order(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(40):
+        parts = [" ".join(f"p{part}w{i}" for i in range(12)) for part in range(7)]
+        rows.append(tuple(" ".join(parts[i] for i in rng.permutation(7)[:5]) for _ in range(2)))
+    docs = spark.createDataFrame(rows, "one string, other string")
+    docs = fingerprints.with_anchors(fingerprints.with_anchors(docs, "one", "a"), "other", "b")
+    for row in docs.withColumn("near", fingerprints.likeness("a", "b")).collect():
+        one, other = ([a >> 32 for a in sorted(found, key=lambda a: a & 0xFFFFFFFF)] for found in (row.a, row.b))
+        best = [0] * (len(other) + 1)
+        for a in one:
+            best = [0, *(np.maximum.accumulate([max(best[j + 1], best[j] + (a == b)) for j, b in enumerate(other)]))]
+        assert row.near == pytest.approx(best[-1] / (len(one) + len(other) - best[-1]))
