@@ -28,8 +28,8 @@ def with_anchors(docs: DataFrame, text: str, name: str, run_words: int = RUN_WOR
     """Add `name`, all anchors of a text, ascending, to the columns of `docs`.
 
     An anchor is a 64-bit number: the hash of its words in the upper half, and in the lower
-    half its place, the number of words before it.  A text shorter than a run is one anchor;
-    a text without words, or null, has none.  Columns called `name` with _words or _hashes
+    half its place, the number of words before it.  The words of a text without an
+    anchor, as short ones can be, are one together; a text without words, or null, has none.  Columns called `name` with _words or _hashes
     behind it are used on the way and do not remain.
     """
     words, hashes = f"{name}_words", f"{name}_hashes"
@@ -45,11 +45,11 @@ def with_anchors(docs: DataFrame, text: str, name: str, run_words: int = RUN_WOR
     places = F.filter(F.transform(starts, lambda first, place: F.when(is_anchor(first, place), place)), lambda place: place.isNotNull())
     runs = F.transform(places, lambda place: anchor(F.hash(*(F.get(hashes, place + step) for step in range(run_words))), place))
     short = F.filter(F.array(anchor(F.hash(F.col(hashes)), F.lit(0))), lambda _: F.size(hashes) > 0)
-    found = F.when(F.size(hashes) < run_words, short).otherwise(runs)
     return (
         docs.withColumn(words, F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), ""))
         .withColumn(hashes, F.transform(words, lambda word: F.xxhash64(word)))
-        .withColumn(name, F.sort_array(found))
+        .withColumn(name, F.sort_array(runs))
+        .withColumn(name, F.when(F.size(name) == 0, short).otherwise(F.col(name)))
         .drop(words, hashes)
     )
 

@@ -196,3 +196,9 @@ def test_likeness_equals_a_plain_search_for_the_longest_common_order(spark):
         for a in one:
             best = [0, *(np.maximum.accumulate([max(best[j + 1], best[j] + (a == b)) for j, b in enumerate(other)]))]
         assert row.near == pytest.approx(best[-1] / (len(one) + len(other) - best[-1]))
+
+
+def test_every_text_with_words_has_an_anchor(spark):
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{k}" for k in range(3 + i % 4)),) for i in range(80)], "text string")
+    found = [tuple(r.a) for r in fingerprints.with_anchors(docs, "text", "a").collect()]
+    assert all(found) and len(set(found)) == len(found)
