@@ -7,12 +7,13 @@ can be repeated on its own and no plan grows over several stages.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import languages, mixing, near_duplicates, packing, toxicity
+from ledgerlake.llm import languages, mixing, near_duplicates, packing, token_counts, toxicity
 from ledgerlake.llm.quality import SPACE
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import read_table
@@ -72,9 +73,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_root: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """A place in a padded batch for every document: doc_id, n_words, padded_length, batch, place."""
-    packed = packing.pack_batches(docs.select(F.col("doc_id").alias("key"), _n_words("text").alias("length")))
-    return packed.withColumnsRenamed({"key": "doc_id", "length": "n_words"})
+    """A place in a padded batch for every document: doc_id, n_tokens, padded_length, batch, place.
+
+    Tokens are those of word_bpe_49k.json in the folder that the environment variable
+    TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.count_tokens(docs.select(F.col("doc_id").alias("key"), "text"), path)
+    packed = packing.pack_batches(counted.select("key", F.col("n_tokens").alias("length")))
+    return packed.withColumnsRenamed({"key": "doc_id", "length": "n_tokens"})
 
 
 STAGES = [

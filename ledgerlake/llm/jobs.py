@@ -69,15 +69,18 @@ def quality_report(spark: SparkSession, tables_root: str) -> DataFrame:
         base_failed.alias("base_failed"), (~base_failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
 
 
+def _tokenizer_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_count_report(spark: SparkSession, tables_root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document: doc_id, n_bytes, n_tokens, over_limit (more than 2048 tokens).
 
     Tokens are those of word_bpe_49k.json in `tokenizer_dir`, by default the folder that
     the environment variable TOKENIZER_DIR names.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, tables_root, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(docs, path).select(
+    return token_counts.count_tokens(docs, _tokenizer_path(tokenizer_dir)).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
         (F.col("n_tokens") > 2048).alias("over_limit"))
 
@@ -117,11 +120,15 @@ def _words(text: str) -> Column:
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), quality.SPACE), "")).cast("long")
 
 
-def packing_report(spark: SparkSession, tables_root: str) -> DataFrame:
-    """A place in a padded batch for every document: doc_id, n_words, padded_length, batch, place."""
-    docs = read_table(spark, tables_root, "documents")
-    packed = packing.pack_batches(docs.select(F.col("doc_id").alias("key"), _words("text").alias("length")))
-    return packed.withColumnsRenamed({"key": "doc_id", "length": "n_words"})
+def packing_report(spark: SparkSession, tables_root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """A place in a padded batch for every document: doc_id, n_tokens, padded_length, batch, place.
+
+    Tokens are those of token_count_report.
+    """
+    docs = read_table(spark, tables_root, "documents").select(F.col("doc_id").alias("key"), "text")
+    counted = token_counts.count_tokens(docs, _tokenizer_path(tokenizer_dir))
+    packed = packing.pack_batches(counted.select("key", F.col("n_tokens").alias("length")))
+    return packed.withColumnsRenamed({"key": "doc_id", "length": "n_tokens"})
 
 
 def source_mix_report(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import (
     fingerprints,
+    jobs,
     language_model,
     languages,
     mixing,
@@ -159,6 +161,18 @@ def test_bucket_bounds_pad_least_and_batches_fill(spark):
     assert all((r.place + 1) * r.padded_length <= 100 or r.place == 0 for r in packed)
 
 
+def test_batches_are_packed_by_tokens(spark, odd, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = odd.select("doc_id", "text").union(spark.createDataFrame([(50, "unbroken-" * 300)], "doc_id long, text string"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = dict(enumerate(ODD)) | {50: "unbroken-" * 300}
+    for packed in (jobs.packing_report(spark, str(tmp_path)), corpus_pipeline.pack(spark, docs, str(tmp_path))):
+        found = {r.doc_id: r for r in packed.collect()}
+        assert found.keys() == texts.keys()
+        for key, text in texts.items():
+            assert found[key].n_tokens == len(tokenizer.encode(text or "", add_special_tokens=False)) <= found[key].padded_length
+
+
 def test_fingerprints_and_next_rows(spark, odd):
     docs = fingerprints.with_next(fingerprints.with_anchors(odd, "text", "anchors"), "doc_id", {"text": "after", "anchors": "others"})
     rows = {r.doc_id: r for r in docs.withColumn("near", fingerprints.likeness("anchors", "others")).collect()}
