@@ -3,8 +3,8 @@
 A streaming parser cuts a page into lines, one for each block element.  A line's ratio of
 text to tags is high in running text and low in menus and headers.  Smoothing the ratios
 along the page with a Gaussian and splitting them by a threshold gives the lines of the
-content (Weninger, Hsu and Han, 2010).  The element that holds most of that text is the
-article; it is returned whole, without the parts in it that are marked as something else.
+content (Weninger, Hsu and Han, 2010).  The smallest element that holds all of that text and
+every article element is returned whole, without the parts in it that are marked as something else.
 """
 
 from __future__ import annotations
@@ -121,7 +121,11 @@ class _PageLines(HTMLParser):
 
 
 def _dense(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
-    """Which lines belong to the content: smoothed ratios in the upper of two clusters."""
+    """Which lines belong to the content: smoothed ratios in the upper of two clusters.
+
+    Ratios count by their logarithm, so one very long paragraph does not outshine the others.
+    """
+    ratios = np.log1p(ratios)
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * deviation**2))
     smooth = np.convolve(np.pad(ratios, 3), kernel / kernel.sum(), mode="valid")
@@ -153,26 +157,19 @@ def main_text(html: str | None) -> str:
     lines = [(line, text) for line in page.lines if (text := _SPACE.sub(" ", "".join(line.text)).strip())]
     if not lines:
         return ""
-    sizes = np.array([len(text) for _, text in lines], dtype=float)
-    content = _dense(sizes / np.array([max(1, line.tags) for line, _ in lines]))
-    article = _article(page, [line.path for line, _ in lines], np.where(content, sizes, 0.0))
+    content = _dense(np.array([len(text) / max(1, line.tags) for line, text in lines]))
+    in_article = [any(page.names[number] == "article" for number in line.path) for line, _ in lines]
+    article = _article(page, [line.path for (line, _), own in zip(lines, content | np.array(in_article), strict=True) if own])
     return " ".join(text for line, text in lines if article is None or article in line.path)
 
 
-def _article(page: _PageLines, paths: list[tuple[int, ...]], weights: np.ndarray) -> int | None:
-    """The element with the content: a marked article if one holds most of it, else the smallest
-    element around at least nine tenths of it, or None for the whole page."""
-    inside: dict[int, float] = {}
-    for path, weight in zip(paths, weights, strict=True):
-        for number in path:
-            inside[number] = inside.get(number, 0.0) + weight
-    total = weights.sum()
-    marked = [n for n, weight in inside.items() if page.names[n] in ("article", "main") and weight >= 0.5 * total]
-    if marked:
-        return max(marked, key=lambda n: (page.names[n] == "article", n))
-    holding = [n for n, weight in inside.items() if weight >= 0.9 * total]
+def _article(page: _PageLines, paths: list[tuple[int, ...]]) -> int | None:
+    """The element around all given lines: the innermost article or main element that holds
+    them, else the smallest block, or None for the whole page."""
+    holding = set(paths[0]).intersection(*paths[1:])
+    marked = [n for n in holding if page.names[n] in ("article", "main")]
     blocks = [n for n in holding if page.names[n] not in ("p", "li", "h1", "h2", "h3", "td", "pre", "blockquote")]
-    return max(blocks, default=None)
+    return max(marked or blocks, default=None)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -52,6 +52,14 @@ def test_main_text_keeps_the_article_alone():
     assert main_text(None) == main_text("") == main_text("<nav>Home</nav>") == ""
 
 
+def test_main_text_keeps_every_region_of_the_content():
+    first, second = "A long first story about the old town. " * 6, "A second story about the river. " * 5
+    page = f"<nav><a>Home</a></nav><main><article><p>{first}</article><article><p>{second}</article></main><footer>F</footer>"
+    assert main_text(page) == f"{first}{second}".strip()
+    blocks = f"<div><a>Home</a></div><div><div><p>{first * 12}</div><div><p>{second}</div></div>"
+    assert second.strip() in main_text(blocks)
+
+
 def test_quality_counts_equal_a_plain_count(odd):
     for row in quality.apply_rules(quality.measure_quality(odd)).collect():
         text = ODD[row.doc_id] or ""
