@@ -65,6 +65,8 @@ class _PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines = [Line(())]
         self.names: dict[int, str] = {}
+        self.marked: set[int] = set()
+        self.around: dict[int, tuple[int, ...]] = {}
         self._open: list[tuple[str, int, bool]] = []
         self._next = 0
 
@@ -96,14 +98,18 @@ class _PageLines(HTMLParser):
         marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
         within_article = any(name in ("article", "main") for name, _, _ in self._open)
+        marked = tag not in ("html", "body", "main", "article", "header") and bool(NOT_ARTICLE.search(marks))
         skip = (
             self._skipping() or hidden or tag in HIDDEN or tag in FRAME
-            or (tag == "header" and not within_article)
-            or (tag not in ("html", "body", "main", "article") and bool(NOT_ARTICLE.search(marks)))
+            or (tag == "header" and not within_article) or (marked and tag in INLINE)
         )
         if len(self._open) < _DEEPEST:
             self._next += 1
             self.names[self._next] = tag
+            if marked:
+                self.marked.add(self._next)
+            if tag in ("article", "h1") and not skip:
+                self.around[self._next] = tuple(number for _, number, _ in self._open)
             self._open.append((tag, self._next, skip))
         if tag not in INLINE:
             self._new_line()
@@ -155,6 +161,12 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     lines = [(line, text) for line in page.lines if (text := _SPACE.sub(" ", "".join(line.text)).strip())]
+    if not lines:
+        return ""
+    sizes = np.array([len(text) for _, text in lines], dtype=float)
+    content = _dense(sizes / np.array([max(1, line.tags) for line, _ in lines]))
+    apart = _apart(page, [line.path for line, _ in lines], np.where(content, sizes, 0.0))
+    lines = [(line, text) for line, text in lines if apart.isdisjoint(line.path)]
     if not lines:
         return ""
     content = _dense(np.array([len(text) / max(1, line.tags) for line, text in lines]))
@@ -163,6 +175,22 @@ def main_text(html: str | None) -> str:
     return " ".join(text for line, text in lines if article is None or article in line.path)
 
 
+def _apart(page: _PageLines, paths: list[tuple[int, ...]], weights: np.ndarray) -> set[int]:
+    """Elements marked as something else that do not just wrap the article.
+
+    A wrapper holds a main heading or a main element, or half of the dense text and every
+    article element.
+    """
+    articles = [around for number, around in page.around.items() if page.names[number] == "article"]
+    wrappers = {n for number, around in page.around.items() if page.names[number] == "h1" for n in around}
+    wrappers |= {n for path in paths for place, n in enumerate(path) if any(page.names[inner] == "main" for inner in path[place + 1 :])}
+    for number in page.marked - wrappers:
+        held = sum(weight for path, weight in zip(paths, weights, strict=True) if number in path)
+        if held >= 0.5 * weights.sum() and all(number in around for around in articles):
+            wrappers.add(number)
+    return page.marked - wrappers
+
+
 def _article(page: _PageLines, paths: list[tuple[int, ...]]) -> int | None:
     """The element around all given lines: the innermost article or main element that holds
     them, else the smallest block, or None for the whole page."""

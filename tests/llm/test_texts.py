@@ -60,6 +60,16 @@ def test_main_text_keeps_every_region_of_the_content():
     assert second.strip() in main_text(blocks)
 
 
+def test_main_text_looks_into_marked_wrappers():
+    story = ("A long story about the old town. " * 6).strip()
+    page = (
+        f"<div class='layout has-sidebar'><article><header class='entry-header'><h1>Title</h1></header><p>{story}</article>"
+        "<div class=sidebar><p>Other news of the day and the week</div></div>"
+    )
+    assert main_text(page) == f"Title {story}"
+    assert main_text(f"<div class=has-sidebar><p>{story}</p><div class=sidebar>Other news</div></div>") == story
+
+
 def test_quality_counts_equal_a_plain_count(odd):
     for row in quality.apply_rules(quality.measure_quality(odd)).collect():
         text = ODD[row.doc_id] or ""
