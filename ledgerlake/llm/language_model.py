@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.words import mix, slices, words
 from ledgerlake.session import checkpoint_dir
 
-#: Pairs seen less often are left to the counts of single words.
-LEAST_COUNT = 2
 #: Counts are kept to within this factor.
 LEVEL_FACTOR = 1.5
 #: Bits set for each entry; a missing entry is taken for present with a probability of 2**-PROBES.
@@ -119,9 +117,8 @@ def _places(pairs: np.ndarray, level: np.ndarray | int, probe: int, sizes: np.nd
 
 def filter_segment(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The bits of one segment for pairs, as 32-bit hashes, with the given counts."""
-    often = counts >= LEAST_COUNT
-    levels = 1 + np.floor(np.log(counts[often] / LEAST_COUNT) / np.log(LEVEL_FACTOR) + 1e-9).astype(np.int64)
-    entries = np.repeat(pairs[often], levels)
+    levels = 1 + np.floor(np.log(counts) / np.log(LEVEL_FACTOR) + 1e-9).astype(np.int64)
+    entries = np.repeat(pairs, levels)
     numbers = np.arange(len(entries)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
     bits = np.zeros(8 * (1 + int(len(entries) * PROBES / np.log(2)) // 8), dtype=bool)
     for probe in range(PROBES):
@@ -144,7 +141,7 @@ def learn_words(docs: DataFrame, text_bytes: int) -> WordModel:
 
     `text_bytes` is about the size of all texts and decides into how many ranges the
     counts are split, so that a range fits a task.  Only the filter comes to the driver:
-    some 15 bits for each pair of words seen twice or more, and for each doubling or so.
+    some 15 bits for each pair of words, and again for each time its count grows by half.
     """
     checkpoint_dir(docs.sparkSession)
     bits = min(20, max(2, (text_bytes // BLOCK_BYTES).bit_length() + 1))
@@ -162,7 +159,7 @@ def learn_words(docs: DataFrame, text_bytes: int) -> WordModel:
 
 
 def pair_counts(pairs: np.ndarray, bits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, range_bits: int) -> np.ndarray:
-    """About how often each pair occurs, by probing the filter level after level; 0 if rarely."""
+    """About how often each pair occurs, by probing the filter level after level; 0 if never."""
     owner = (pairs >> _U(64 - range_bits)).astype(np.int64)
     short = _short(pairs, range_bits)
     levels = np.zeros(len(pairs), dtype=np.int64)
@@ -174,7 +171,7 @@ def pair_counts(pairs: np.ndarray, bits: np.ndarray, starts: np.ndarray, sizes:
             place = starts[owner[left]] + _places(short[left], level, probe, sizes[owner[left]])
             left = left[(bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1]
         levels[left] = level
-    return np.where(levels > 0, LEAST_COUNT * LEVEL_FACTOR ** (levels - 0.5), 0.0)
+    return np.where(levels > 0, np.rint(LEVEL_FACTOR ** (levels - 0.5)), 0.0)
 
 
 def score_texts(docs: DataFrame, model: WordModel, text_bytes: int) -> DataFrame:

@@ -123,12 +123,13 @@ def test_word_model_base_score_is_exact_and_follows_known_pairs(spark, odd):
 
 def test_filter_gives_counts_back_within_their_level():
     pairs, counts = mix(np.arange(1, 2001, dtype=np.uint64)) >> np.uint64(2), np.tile([1, 2, 10, 500], 500)
-    bits = language_model.filter_segment((pairs >> np.uint64(30)).astype(np.uint32), counts)
+    entered = np.arange(2000) % 5 > 0
+    bits = language_model.filter_segment((pairs[entered] >> np.uint64(30)).astype(np.uint32), counts[entered])
     found = language_model.pair_counts(pairs, bits, np.zeros(1, np.int64), np.array([8 * len(bits)]), 2)
-    often = counts > 1
-    assert (found[~often] > 0).mean() < 0.01
-    ratio = found[often] / counts[often]
+    assert (found[~entered] > 0).mean() < 0.01
+    ratio = found[entered] / counts[entered]
     assert ((ratio > 0.6) & (ratio < 1.6)).mean() > 0.99
+    assert (ratio[counts[entered] <= 2] == 1).mean() > 0.99
 
 
 def test_toxic_words_are_learned(spark):
