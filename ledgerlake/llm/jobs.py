@@ -19,8 +19,10 @@ from ledgerlake.llm import (
     main_text,
     mixing,
     near_duplicates,
+    odd_sketches,
     packing,
     quality,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -149,6 +151,21 @@ def near_duplicate_report(spark: SparkSession, tables_root: str) -> DataFrame:
     return near_duplicates.near_duplicates(docs).withColumnRenamed("key", "doc_id")
 
 
+def near_copy_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The component of near copies of every document: doc_id, n_shingles, component_id, kept.
+
+    Of each component the document with the lowest id is kept.
+    """
+    docs = read_table(spark, tables_root, "documents").select(F.col("doc_id").alias("key"), "text")
+    return odd_sketches.near_copies(docs).select(
+        F.col("key").alias("doc_id"), "n_shingles", "component_id", (F.col("key") == F.col("component_id")).alias("kept"))
+
+
+def source_divergence_report(spark: SparkSession, tables_root: str) -> DataFrame:
+    """How the sources of each language differ in their words: lang, source, part, item, value, rank."""
+    return source_divergence.compare_sources(read_table(spark, tables_root, "documents"))
+
+
 def language_model_report(spark: SparkSession, tables_root: str) -> DataFrame:
     """How probable every document is: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 

@@ -12,14 +12,15 @@ that holds the group together, so the output grows with the texts even in large
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import distinct_per_text, mix, shingles, slices, words
+from ledgerlake.llm.groups import by_group, connected, in_blocks
+from ledgerlake.llm.words import band_hashes, distinct_per_text, least_hashes, mix, shingles, slices, words
 from ledgerlake.session import checkpoint_dir
 
 RUN_WORDS = 5
@@ -32,8 +33,6 @@ STEP, TOLERANCE = 16, 0.001
 #: Texts of a bucket or group in one block; tasks get two blocks at most.
 BUCKET_BLOCK, GROUP_BLOCK = 1024, 512
 
-_FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text with words: two numbers that name its set of runs, MinHash values and bands."""
@@ -44,13 +43,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(filled):
                 continue
             starts = runs.starts[filled]
-            least = np.empty((len(filled), VALUES), dtype=np.uint32)
-            for number, factor in enumerate(_FACTORS):
-                least[:, number] = np.minimum.reduceat((runs.hashes * factor) >> np.uint64(32), starts)
-            bands = np.zeros((len(filled), BANDS), dtype=np.uint64)
-            for value in range(BAND_VALUES):
-                bands = mix(bands ^ least[:, value : BANDS * BAND_VALUES : BAND_VALUES])
-            bands = mix(bands ^ np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            least = least_hashes(runs, VALUES)[filled]
+            bands = band_hashes(least, BANDS, BAND_VALUES)
             yield pa.RecordBatch.from_arrays(
                 [part.column("key").take(pa.array(filled)),
                  pa.array(np.add.reduceat(runs.hashes, starts).view(np.int64)),
@@ -139,59 +133,6 @@ def _verified(runs: list[np.ndarray], first_block: np.ndarray) -> np.ndarray:
     return similar
 
 
-def _by_group(batches: Iterator[pa.RecordBatch], names: list[str], work: Callable[[pa.Table], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply `work` to each run of rows with equal values in the columns `names`."""
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-        values = np.stack([table.column(name).to_numpy() for name in names])
-        ends = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
-        done = []
-        for start, end in zip([0, *ends[:-1]], ends, strict=False):
-            done.append(work(table.slice(start, end - start)))
-        if done:
-            yield from pa.Table.from_batches(done).combine_chunks().to_batches()
-        rest = table.slice(ends[-1] if len(ends) else 0)
-    if rest is not None and rest.num_rows:
-        yield work(rest)
-
-
-def _in_blocks(rows: DataFrame, group: str, size: str, block: int) -> DataFrame:
-    """Deal the rows of each group to tasks so that any two meet in one: adds one, other and own.
-
-    A group with more than `block` rows is cut into blocks by the hash of the key, and each
-    pair of blocks is a piece of work of its own.
-    """
-    blocks = F.ceil(F.col(size) / block).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    rows = rows.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.withColumns({"one": F.least("own", "met"), "other": F.greatest("own", "met")}).drop("met")
-    return rows.repartition(F.col(group), F.col("one"), F.col("other")).sortWithinPartitions(group, "one", "other")
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """Name each key of `links` (key, root) by the lowest key it is linked to over any steps.
-
-    Every round a key takes the lowest name among its neighbours, then the name of that
-    name, so long chains shorten fast.  Rounds are written to the checkpoint folder.
-    """
-    links = links.where("key != root").distinct().checkpoint()
-    both = links.unionByName(links.select(F.col("root").alias("key"), F.col("key").alias("root")))
-    names = both.groupBy("key").agg(F.least("key", F.min("root")).alias("name")).checkpoint()
-    while True:
-        near = (
-            both.join(names.select(F.col("key").alias("root"), F.col("name").alias("near")), "root")
-            .groupBy("key").agg(F.min("near").alias("near"))
-        )
-        closer = names.join(near, "key").select("key", "name", F.least("name", "near").alias("new"))
-        jump = names.select(F.col("key").alias("new"), F.col("name").alias("jump"))
-        closer = closer.join(jump, "new", "left").select("key", "name", F.least("new", "jump").alias("new")).checkpoint()
-        names = closer.select("key", F.col("new").alias("name"))
-        if closer.where("name != new").isEmpty():
-            return names
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Classes of near copies: one row for each row of `docs` (key, text) with key, class_id, n_links.
 
@@ -220,9 +161,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(_candidates(keys, sketches, least))], names=["key", "root"])
 
     sharing = in_bands.join(shared, "band").join(firsts.select("key", "sketch"), "key")
-    buckets = _in_blocks(sharing, "band", "size", BUCKET_BLOCK)
+    buckets = in_blocks(sharing, "band", "size", BUCKET_BLOCK)
     ties = buckets.select("band", "one", "other", "key", "sketch").mapInArrow(
-        lambda batches: _by_group(batches, ["band", "one", "other"], tie), "key long, root long")
+        lambda batches: by_group(batches, ["band", "one", "other"], tie), "key long, root long")
     groups = connected(ties)
 
     sizes = groups.groupBy("name").agg(F.count("*").alias("size"))
@@ -250,8 +191,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     runs = texts.select("key", "name", "size", "copies", "text").mapInArrow(
         to_runs, "key long, name long, size long, copies long, runs binary")
-    verified = _in_blocks(runs, "name", "size", GROUP_BLOCK).mapInArrow(
-        lambda batches: _by_group(batches, ["name", "one", "other"], verify), "key long, root long, links long").checkpoint()
+    verified = in_blocks(runs, "name", "size", GROUP_BLOCK).mapInArrow(
+        lambda batches: by_group(batches, ["name", "one", "other"], verify), "key long, root long, links long").checkpoint()
     classes = connected(verified.select("key", "root"))
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
 

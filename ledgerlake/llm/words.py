@@ -24,6 +24,9 @@ _BASE = _U(0x9E3779B97F4A7C15)
 _BASE_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters.
+NO_LETTER = np.arange(256) < 0x80
+NO_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = False
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -99,13 +102,16 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     return word_bounds(column, lower)[0]
 
 
-def word_bounds(column: pa.Array, lower: bool = False) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of every text, with each one's first and last byte among all texts' bytes."""
+def word_bounds(column: pa.Array, lower: bool = False, between: np.ndarray = _SPACE) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of every text, with each one's first and last byte among all texts' bytes.
+
+    `between` marks the bytes that separate words.
+    """
     data, offsets = text_bytes(column)
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(np.empty(0, np.uint64), np.zeros(len(column), np.int64)), none, none
-    space = _SPACE[data]
+    space = between[data]
     before, after = np.empty_like(space), np.empty_like(space)
     before[0], before[1:] = True, space[:-1]
     after[-1], after[:-1] = True, space[1:]
@@ -148,3 +154,25 @@ def distinct_per_text(found: Words) -> Words:
         new[start + 1 : start + count] = own[1:] != own[:-1]
     text = np.repeat(np.arange(len(found.counts)), found.counts)
     return Words(hashes[new], np.bincount(text[new], minlength=len(found.counts)))
+
+
+def least_hashes(sets: Words, count: int) -> np.ndarray:
+    """MinHash values: for each text, the least of its hashes under each of `count` orders, as 32 bits.
+
+    Two texts agree in a value with a probability of their sets' Jaccard similarity.  A text
+    without hashes gets the highest value everywhere.
+    """
+    least = np.full((len(sets.counts), count), 0xFFFFFFFF, dtype=np.uint32)
+    filled = np.flatnonzero(sets.counts)
+    if len(filled):
+        for number, factor in enumerate(mix(np.arange(1, count + 1, dtype=np.uint64)) | _U(1)):
+            least[filled, number] = np.minimum.reduceat((sets.hashes * factor) >> _U(32), sets.starts[filled])
+    return least
+
+
+def band_hashes(least: np.ndarray, bands: int, width: int) -> np.ndarray:
+    """Hash the MinHash values of each text in bands of `width`: texts of one band value agree in all of them."""
+    found = np.zeros((len(least), bands), dtype=np.uint64)
+    for value in range(width):
+        found = mix(found ^ least[:, value : bands * width : width])
+    return mix(found ^ np.arange(bands, dtype=np.uint64)).view(np.int64)
