@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.stamps import event_date
-from ledgerlake.functions.variants import string_value
 from ledgerlake.operators.gold import BUILDERS, GOLD_TABLES
-from ledgerlake.operators.silver import SILVER_SCHEMA, silver_of_files
+from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, silver_of_files
 from ledgerlake.operators.validation import file_verdict
 from ledgerlake.plans.layout import Warehouse
-from ledgerlake.plans.storage import clear_days, read_or_empty, write_days
-from ledgerlake.sources.bronze import current_files, envelope_records, field
+from ledgerlake.plans.storage import filled_days, read_or_empty, replace_days
+from ledgerlake.sources.bronze import current_files
 
 ENVELOPE_ROW_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -29,6 +27,10 @@ ENVELOPE_ROW_SCHEMA = T.StructType([
 ])
 VERDICT_COLUMNS = ["file_id", "path", "written_at", "records", "bad_records", "valid"]
 DAY = ["year", "month", "day"]
+FILES = "file_id long, path string, written_at timestamp_ntz, days array<string>, path_day string"
+FACT_DAYS = T.StructType([field for field in SILVER_SCHEMA if field.name in DAY])
+ROWS = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("position", T.IntegerType()),
+                     *SILVER_SCHEMA.fields, T.StructField("event_day", T.StringType())])
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 8) -> DataFrame:
@@ -63,74 +65,92 @@ def validate_arrivals(spark: SparkSession, source_dir: str, out_dir: str, checkp
     return read_or_empty(spark, out_dir, schema).select(*VERDICT_COLUMNS)
 
 
-def _day_key(day: F.Column) -> F.Column:
+def _day_name(day: F.Column) -> F.Column:
     return F.coalesce(F.date_format(day, "yyyy-MM-dd"), F.lit("none"))
 
 
+def _path_day() -> F.Column:
+    parts = F.regexp_extract("path", r"year=\d+/month=\d+/day=\d+", 0)
+    return F.when(parts == "", F.lit("none")).otherwise(F.translate(parts, "/=", "--"))
+
+
+def _names(df: DataFrame, column: str) -> list[str]:
+    """The different names of days in a column, which are as few as the days."""
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
 class SilverRefresher:
     """Keeps silver and gold of a warehouse current from a stream of envelope files.
 
-    Each micro-batch registers unseen files (with the event days their
-    records fall on) in a bronze registry, finds the days the batch touches
-    (days of its files' records, and of earlier files of the same paths that
-    a rewrite replaces), and rebuilds exactly those silver and gold days from
-    the live registry files that hold records of them.  Rebuilding replaces
-    day partitions, so a replayed micro-batch changes nothing.
+    A body is parsed once, when its file arrives.  Three tables, to which rows are only ever
+    added, make up the state:
+
+    - ``files``, by the day in the path: each path's files with the event days of their records;
+    - ``rows``, by event day: silver rows with the file and position that they come from;
+    - ``replaced``, by event day: files whose rows a later write of their path replaces.
+
+    A micro-batch looks up its own paths in ``files``, which gives the event days that it
+    touches: those of its new rows and those of the files it replaces.  Only their partitions of
+    ``rows`` are read to rebuild the silver and gold days.  ``files`` is written last.  So a
+    micro-batch that is repeated finds the same days to do, and rows stored twice count once.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse):
         self.spark = spark
         self.warehouse = warehouse
-        self.registry = f"{warehouse.root}/bronze_registry"
+
+    def _table(self, name: str) -> str:
+        return f"{self.warehouse.root}/refresh/{name}"
+
+    def _read(self, name: str, schema: str | T.StructType, column: str, days: list[str]) -> DataFrame:
+        """The partitions of a state table that the given days name."""
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return read_or_empty(self.spark, self._table(name), schema).where(F.col(column).isin(days))
+
+    def _add(self, df: DataFrame, name: str, column: str) -> None:
+        df.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(self._table(name))
+
+    def new_files(self, batch: DataFrame) -> DataFrame:
+        """Files of a micro-batch that are now the live ones of their paths, with the file each replaces."""
+        arrived = current_files(batch).withColumn("path_day", _path_day())
+        known = current_files(self._read("files", FILES, "path_day", _names(arrived, "path_day")))
+        known = known.select("path", F.struct("written_at", "file_id").alias("before"), F.col("days").alias("days_before"))
+        later = F.col("before").isNull() | (F.struct("written_at", "file_id") > F.col("before"))
+        return arrived.join(known, "path", "left").where(later)
+
+    def live_rows(self, days: list[str]) -> DataFrame:
+        """Silver rows of the given event days, from live files alone; other days are not read."""
+        rows = self._read("rows", ROWS, "event_day", days).dropDuplicates(["event_day", "file_id", "position"])
+        gone = self._read("replaced", "file_id long, event_day string", "event_day", days)
+        return rows.join(gone, ["event_day", "file_id"], "left_anti")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = self.spark
-        batch = batch.dropDuplicates(["file_id"])
-        days = envelope_records(batch).where(F.col("rec").isNotNull()).select(
-            "file_id", _day_key(event_date(string_value(field("event_ts")))).alias("day_key"))
-        indexed = batch.join(days.groupBy("file_id").agg(F.collect_set("day_key").alias("days")),
-                             "file_id", "left") \
-            .withColumn("days", F.coalesce(F.col("days"), F.array().cast("array<string>")))
-        known = read_or_empty(spark, self.registry, indexed.schema)
-        new = indexed.join(known.select("file_id"), "file_id", "left_anti")
-        new.write.mode("append").parquet(self.registry)
-        registry = spark.read.parquet(self.registry)
-        paths = batch.select("path").distinct()
-        touched = (registry.join(paths, "path", "left_semi")
-                   .select(F.explode("days").alias("day_key")).distinct().persist())
-        if touched.isEmpty():
-            touched.unpersist()
-            return
-        live = current_files(registry.select("file_id", "path", "written_at"))
-        wanted = (registry.select("file_id", F.explode("days").alias("day_key"))
-                  .join(touched, "day_key", "left_semi").select("file_id").distinct())
-        files = (registry.join(live.select("file_id"), "file_id", "left_semi")
-                 .join(wanted, "file_id", "left_semi").drop("days"))
-        silver = silver_of_files(files)
-        silver = silver.withColumn("day_key", _day_key(F.col("event_ts"))) \
-            .join(touched, "day_key", "left_semi").drop("day_key")
-        write_days(silver, self.warehouse.silver, mode="replace")
-        stored = (spark.read.schema(SILVER_SCHEMA).parquet(self.warehouse.silver)
-                  .withColumn("day_key", _day_key(F.col("event_ts")))
-                  .join(touched, "day_key", "left_semi").drop("day_key")
-                  .where(F.col("year").isNotNull()).persist())
+        files = self.new_files(batch).persist()
+        rows = silver_of_files(files, extra=["file_id", "position"]).withColumn("event_day", _day_name(F.col("event_ts"))).persist()
+        self._add(rows, "rows", "event_day")
+        replaced = files.select(F.col("before.file_id").alias("file_id"), F.explode("days_before").alias("event_day")).persist()
+        self._add(replaced, "replaced", "event_day")
+
+        filled = _names(rows, "event_day")
+        touched = sorted({*filled, *_names(replaced, "event_day")})
+        if touched:
+            self._rebuild(touched)
+        days = rows.groupBy("file_id").agg(F.collect_set("event_day").alias("days"))
+        indexed = files.select("file_id", "path", "written_at", "path_day").join(days, "file_id", "left")
+        self._add(indexed.withColumn("days", F.coalesce("days", F.array().cast("array<string>"))), "files", "path_day")
+        for held in (files, rows, replaced):
+            held.unpersist()
+
+    def _rebuild(self, touched: list[str]) -> None:
+        """Replace the silver and gold partitions of the given days, also of those left without rows."""
+        live = self.live_rows(touched).select(*SILVER_COLUMNS).persist()
+        filled = filled_days(live)
+        days = [(None,) * 3 if name == "none" else tuple(map(int, name.split("-"))) for name in touched]
+        replace_days(live, self.warehouse.silver, days, filled)
         for name in GOLD_TABLES:
-            write_days(BUILDERS[name](stored), self.warehouse.gold(name), mode="replace")
-        self._clear_emptied(touched, silver)
-        stored.unpersist()
-        touched.unpersist()
-
-    def _clear_emptied(self, touched: DataFrame, rebuilt: DataFrame) -> None:
-        """Empty the partitions of touched days that no live record falls on any more."""
-        kept = rebuilt.select(_day_key(F.col("event_ts")).alias("day_key")).distinct()
-        gone = [r.day_key for r in touched.join(kept, "day_key", "left_anti").collect()]
-        if not gone:
-            return
-        days = [(None,) * 3 if key == "none" else tuple(int(x) for x in key.split("-")) for key in gone]
-        clear_days(self.spark, self.warehouse.silver, SILVER_SCHEMA, days)
-        for name in GOLD_TABLES:
-            gold = self.warehouse.gold(name)
-            clear_days(self.spark, gold, self.spark.read.parquet(gold).schema, days)
+            dated = [day for day in days if day[0] is not None]
+            replace_days(BUILDERS[name](live), self.warehouse.gold(name), dated, filled)
+        live.unpersist()
 
     def run(self, source_dir: str, checkpoint: str, files_per_batch: int = 8) -> None:
         """Process every file that has arrived since the last run, then stop."""
@@ -141,16 +161,13 @@ class SilverRefresher:
         query.awaitTermination()
 
     def silver_table(self) -> DataFrame:
-        return self.spark.read.schema(SILVER_SCHEMA).parquet(self.warehouse.silver) \
-            .select(*[f.name for f in SILVER_SCHEMA.fields])
+        return read_or_empty(self.spark, self.warehouse.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
     def day_counts(self) -> DataFrame:
         """Silver and fact rows per silver day (NULL day as its own group)."""
         silver = self.silver_table().groupBy(*DAY).agg(F.count(F.lit(1)).alias("silver_rows"))
-        fact = (self.spark.read.parquet(self.warehouse.gold("gold_sales_fact"))
+        fact = (read_or_empty(self.spark, self.warehouse.gold("gold_sales_fact"), FACT_DAYS)
                 .groupBy(*DAY).agg(F.count(F.lit(1)).alias("fact_rows")))
         joined = silver.join(fact, [silver[c].eqNullSafe(fact[c]) for c in DAY], "left")
         return joined.select(*[silver[c] for c in DAY], "silver_rows",
                              F.coalesce(fact["fact_rows"], F.lit(0)).alias("fact_rows"))
-
-

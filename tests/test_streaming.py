@@ -1,6 +1,6 @@
+import re
 import tempfile
 
-
 from ledgerlake.operators.silver import SILVER_COLUMNS, build_silver
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.sources.bronze import current_files, envelope_records
@@ -78,3 +78,16 @@ def test_rewrite_without_dated_records_empties_the_dateless_day(spark):
     envelopes(spark, [(2, "s1", place, ts("2024-01-12 01:00:00"), dated)]).write.parquet(f"{feed}/a=1")
     refresher.run(feed, checkpoint)
     assert refresher.silver_table().count() == 1
+
+
+def test_refresh_reads_only_the_days_that_files_touch(spark):
+    days = [(i, "s1", path("s1", 2024, 1, i, 5), ts(f"2024-01-{i:02d} 06:00:00"),
+             envelope([record(event_ts=f"2024-01-{i:02d} 05:10:00")])) for i in range(1, 6)]
+    refresher = SilverRefresher(spark, Warehouse(tempfile.mkdtemp(prefix="wh-")))
+    refresher.process(envelopes(spark, days), 0)
+    rewrite = (9, "s1", days[2][2], ts("2024-02-01 00:00:00"), envelope([record(event_ts="2024-01-04 05:20:00")]))
+    refresher.process(envelopes(spark, [rewrite, days[0]]), 1)
+    refresher.process(envelopes(spark, [rewrite, days[0]]), 1)  # repeated
+    assert {(r.day, r.silver_rows) for r in refresher.day_counts().collect()} == {(1, 1), (2, 1), (4, 2), (5, 1)}
+    plan = refresher.live_rows(["2024-01-04"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*event_day#\d+ = 2024-01-04", plan)) == plan.count("PartitionFilters") == 2
