@@ -36,3 +36,8 @@ def event_date(text: Column) -> Column:
              & (F.substring(text, 1, 4) != F.lit("0000"))
              & F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull())
     return F.when(valid, F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+
+
+def event_moment(text: Column) -> Column:
+    """Full time of an event stamp, with its fraction and without a zone; NULL where it names no real time."""
+    return F.when(event_date(text).isNotNull(), text.try_cast("timestamp_ntz"))

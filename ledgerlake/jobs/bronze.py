@@ -154,6 +154,11 @@ def late_record_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_records(common.records(spark, root))
 
 
+def field_type_history(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON types that every API field has had, and since when."""
+    return reports.field_types(common.records(spark, root))
+
+
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_records(common.records(spark, root))
 
@@ -188,7 +193,7 @@ def table_scan_day(spark: SparkSession, root: str) -> DataFrame:
     write_days(common.silver(spark, root), path, mode="replace")
     stored = spark.read.schema(SILVER_SCHEMA).parquet(path)
     chosen = common.latest_day(stored) or (0, 0, 0)
-    return scan_day(spark, path, *chosen).select(*SILVER_COLUMNS)
+    return scan_day(spark, path, *chosen, schema=SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 #: Keys whose values never leave the original bronze.
@@ -201,7 +206,7 @@ def bronze_secret_scrub(spark: SparkSession, root: str) -> DataFrame:
     parts = ["source", *DAY, "hour"]
     files = bronze.with_path_parts(bronze.parse_envelopes(common.live_files(spark, root)))
     bronze.write_envelopes(files.withColumn("body", bronze.mask_secrets(F.col("items"), SECRET_KEYS)), target, parts)
-    copy = spark.read.schema("body string, source string, year int, month int, day int, hour int").text(target)
+    copy = bronze.read_envelope_files(spark, target)
     path = F.format_string(f"{bronze.ENVELOPE_KEY}/source=%s/year=%d/month=%d/day=%d/hour=%d.json", *parts)
     rows = bronze.envelope_records(copy.withColumn("path", path), outer=True)
     return rows.select("path", "position", F.to_json("item").alias("record"))

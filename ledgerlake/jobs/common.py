@@ -21,7 +21,8 @@ def live_files(spark: SparkSession, root: str) -> DataFrame:
 
     The positions of the few replaced rows are stored first, so Spark knows their size when it
     plans to leave them out: up to its broadcast threshold, no body is shuffled for it.  Only a
-    table in fewer files than there are cores is dealt out anew, so that all cores parse.
+    table that Spark reads in fewer parts than there are cores is dealt out anew, so that all
+    cores parse; such a table is small, as parts have a bounded size.
     """
     position = ["_file", "_row"]
     rows = envelopes(spark, root).select(
@@ -30,7 +31,7 @@ def live_files(spark: SparkSession, root: str) -> DataFrame:
     replaced_rows(rows, position).write.parquet(path)
     live = rows.join(spark.read.schema("_file string, _row long").parquet(path), position, "left_anti").drop(*position)
     cores = spark.sparkContext.defaultParallelism
-    return live.repartition(cores, "path") if len(rows.inputFiles()) < cores else live
+    return live.repartition(cores, "path") if rows.rdd.getNumPartitions() < cores else live
 
 
 def live_paths(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,30 @@ def metric_map(spark: SparkSession, root: str) -> DataFrame:
     return mapped_samples(spark, root).select("sample_id", "series", "labels", "kind", "matched")
 
 
+def stored_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Mapped samples written once, so that several steps read them instead of repeating all rules."""
+    path = scratch_path(spark, "mapped-samples")
+    mapped = mapped_samples(spark, root).select("sample_id", "sent_at", "series", "labels", "kind", "matched", "value")
+    mapped.write.parquet(path)
+    return spark.read.schema(mapped.schema).parquet(path)
+
+
 def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return ops.rollup(mapped_samples(spark, root))
+    return ops.rollup(stored_mapping(spark, root))
+
+
+def daily_timer_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of every timer series and day, merged from stored hourly sketches."""
+    path = scratch_path(spark, "timer-sketches")
+    sketches = ops.timer_sketches(mapped_samples(spark, root))
+    sketches.write.parquet(path)
+    daily = ops.merged_quantiles(spark.read.schema(sketches.schema).parquet(path), F.to_date("hour"))
+    return daily.withColumnRenamed("period", "day")
+
+
+def run_start_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Open slots, queued and running tasks and import errors when each hourly run started."""
+    return ops.run_conditions(read_table(spark, root, "hourly_runs"), stored_mapping(spark, root))
 
 
 def unmapped_metric_names(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +63,7 @@ def publish_metrics(spark: SparkSession, mapped: DataFrame, out: str) -> DataFra
      .write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/series_hourly"))
     ops.unmapped_names(mapped).write.mode("overwrite").parquet(f"{out}/unmapped_names")
     mapped.unpersist()
-    stored = spark.read.parquet(f"{out}/series_hourly")
+    stored = spark.read.schema(hourly.schema).parquet(f"{out}/series_hourly")
     return stored.select("hour", "series", "labels", "kind", "samples", "value_sum",
                          "last_value", "q50", "q90", "q99")
 
@@ -53,7 +75,4 @@ def metrics_export(spark: SparkSession, root: str) -> DataFrame:
 
 def task_health_report(spark: SparkSession, root: str) -> DataFrame:
     """Starts, outcomes and run times of every orchestrated task per day."""
-    path = scratch_path(spark, "mapped-samples")
-    # Stored, so that filters and both aggregates read the mapping instead of repeating all rules.
-    mapped_samples(spark, root).select("sample_id", "sent_at", "series", "labels", "kind", "matched", "value").write.parquet(path)
-    return ops.task_health(spark.read.parquet(path))
+    return ops.task_health(stored_mapping(spark, root))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
 from ledgerlake.jobs.bronze import land_responses
+from ledgerlake.operators.silver import SILVER_SCHEMA
 from ledgerlake.plans import runs, serving
 from ledgerlake.plans.layout import Warehouse
-from ledgerlake.plans.storage import write_days
+from ledgerlake.plans.storage import read_or_empty, write_days
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.bronze import landed_files, with_path_parts
 from ledgerlake.sources.tables import read_table
@@ -58,7 +59,7 @@ def gold_load(spark: SparkSession, root: str) -> DataFrame:
     """Store silver, then load the latest day's sales fact through a caller-supplied SQL query."""
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
     write_days(common.silver(spark, root), warehouse.silver, mode="replace")
-    stored = spark.read.parquet(warehouse.silver)
+    stored = read_or_empty(spark, warehouse.silver, SILVER_SCHEMA)
     day = common.latest_day(stored) or (1970, 1, 1)
     return serving.load_gold(spark, warehouse.silver, *day, DAILY_REVENUE_SQL,
                              warehouse.gold("gold_daily_product_revenue"))

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
-from ledgerlake.operators import analytics, gold as gold_ops
+from ledgerlake.operators import analytics, buyers, gold as gold_ops
 from ledgerlake.operators.dedup import keep_one
-from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, projected_files, typed_dates
+from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA, projected_files, silver_difference, typed_dates
+from ledgerlake.operators.star import revenue_cube as cube_of
 from ledgerlake.operators.star import revenue_by_country_product as revenue_rollup
 from ledgerlake.operators.star import star_join as join_star
 from ledgerlake.operators.star import star_revenue as revenue_by
 from ledgerlake.plans.storage import write_days
 from ledgerlake.session import scratch_path
+from ledgerlake.sources.bronze import current_files
 
 DAY = ["year", "month", "day"]
 
@@ -155,3 +157,35 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def user_history_dim(spark: SparkSession, root: str) -> DataFrame:
     """Periods of unchanged attributes of every user, from the daily user snapshots."""
     return analytics.user_history(gold_ops.user_dim(common.silver(spark, root)))
+
+
+def revenue_then_and_now(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by the job that users had when they bought, and by the one they have now."""
+    silver = common.stored_silver(spark, root)
+    return buyers.revenue_then_and_now(gold_ops.sales_fact(silver), analytics.user_history(gold_ops.user_dim(silver)))
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue by month, country and product with all subtotals."""
+    return cube_of(star(spark, root))
+
+
+def active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers of the last 1, 7 and 30 days for every sales day, from stored daily sketches."""
+    path = scratch_path(spark, "buyer-sketches")
+    sketches = buyers.buyer_sketches(common.silver(spark, root))
+    sketches.write.parquet(path)
+    return buyers.active_buyers(spark.read.schema(sketches.schema).parquet(path))
+
+
+def shopping_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases of each user grouped into sessions that a pause of over six hours ends."""
+    return buyers.shopping_sessions(common.records(spark, root))
+
+
+def silver_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows that came in or vanished since the start of the month of the latest write."""
+    rows = common.envelopes(spark, root)
+    closed = F.date_trunc("month", F.lit(rows.agg(F.max("written_at")).first()[0]))
+    before, after = (current_files(files.drop("body")) for files in (rows.where(F.col("written_at") < closed), rows))
+    return silver_difference(rows, before, after)

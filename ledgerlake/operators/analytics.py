@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import exact_total
 from ledgerlake.operators.silver import with_day
 
 DAY = ["year", "month", "day"]
@@ -28,7 +29,7 @@ def top_products_per_day(fact: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products with the highest revenue per day (NULL revenue last, ties by id)."""
     per_product = (fact.where(F.col("product_id").isNotNull())
                    .groupBy(*DAY, "product_id")
-                   .agg(F.sum("amount_spent").alias("revenue"), F.sum("quantity").alias("units")))
+                   .agg(exact_total("amount_spent").alias("revenue"), F.sum("quantity").alias("units")))
     order = Window.partitionBy(*DAY).orderBy(F.col("revenue").desc_nulls_last(),
                                              F.col("product_id").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -44,25 +45,14 @@ def user_spend_summary(fact: DataFrame) -> DataFrame:
                 F.min("_day").alias("first_day"), F.max("_day").alias("last_day")))
 
 
-def _exact_money(col):
-    """A double amount as an exact decimal, so that sums do not depend on their order."""
-    return col.try_cast("decimal(38,10)")
-
-
 def revenue_gap(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """Per day, silver revenue against gold revenue; the gap is what repeated purchases drop."""
-    s = (with_day(silver).groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.sum(_exact_money(F.col("unit_price") * F.col("quantity"))).alias("_silver")))
-    g = (fact.groupBy(*DAY).agg(F.count(F.lit(1)).alias("fact_rows"),
-                                 F.sum(_exact_money(F.col("amount_spent"))).alias("_gold")))
+    s = with_day(silver).groupBy(*DAY).agg(
+        F.count(F.lit(1)).alias("silver_rows"), exact_total(F.col("unit_price") * F.col("quantity")).alias("silver_revenue"))
+    g = fact.groupBy(*DAY).agg(F.count(F.lit(1)).alias("fact_rows"), exact_total("amount_spent").alias("gold_revenue"))
     joined = s.join(g, DAY, "full").fillna(0, subset=["silver_rows", "fact_rows"])
-    return joined.select(
-        *DAY, "silver_rows", "fact_rows",
-        F.col("_silver").cast("double").alias("silver_revenue"),
-        F.col("_gold").cast("double").alias("gold_revenue"),
-        (F.coalesce(F.col("_silver"), F.lit(0)) - F.coalesce(F.col("_gold"), F.lit(0)))
-        .cast("double").alias("gap"))
+    gap = F.coalesce("silver_revenue", F.lit(0.0)) - F.coalesce("gold_revenue", F.lit(0.0))
+    return joined.select(*DAY, "silver_rows", "fact_rows", "silver_revenue", "gold_revenue", gap.alias("gap"))
 
 
 def fact_orphan_keys(fact: DataFrame, users: DataFrame, locations: DataFrame,

@@ -20,10 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.asof import latest_before
 from ledgerlake.operators.quantiles import exact_quantiles
 
 # statsd type letters and the rule kinds they map to.
 KINDS = {"c": "counter", "g": "gauge", "ms": "observer", "h": "observer"}
+#: Gauges that tell how busy the scheduler is.
+RUN_GAUGES = {"orch_executor_open_slots": "open_slots", "orch_executor_queued_tasks": "queued_tasks",
+              "orch_executor_running_tasks": "running_tasks", "orch_import_errors": "import_errors"}
 QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
 
 
@@ -175,6 +179,35 @@ def timer_quantiles(mapped: DataFrame, accuracy: int = 10000) -> DataFrame:
                       *[F.col("_q")[i].alias(name) for i, name in enumerate(QUANTILES)])
 
 
+def timer_sketches(mapped: DataFrame, size: int = 800) -> DataFrame:
+    """One quantile sketch of the seconds of every timer series and hour; sketches of any hours can be merged."""
+    rows = mapped.where((F.col("kind") == "observer") & ~F.isnan("value"))
+    return (rows.groupBy(F.date_trunc("hour", "sent_at").cast("timestamp_ntz").alias("hour"), "series", label_key().alias("label_list"))
+            .agg(F.kll_sketch_agg_double(F.col("value") / 1000.0, F.lit(size)).alias("sketch")))
+
+
+def merged_quantiles(sketches: DataFrame, period: Column) -> DataFrame:
+    """Timer quantiles for each ``period`` of hours, from stored sketches alone.
+
+    With sketches of size 800 an estimate is a value whose rank is within 0.5 % of the one asked for.
+    """
+    merged = sketches.groupBy(period.alias("period"), "series", "label_list").agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.select(
+        "period", "series", F.map_from_entries("label_list").alias("labels"), F.kll_sketch_get_n_double("sketch").alias("samples"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in QUANTILES.items()])
+
+
+def run_conditions(runs: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The scheduler's gauges in production at the moment each run started, whatever their age."""
+    gauges = mapped.where(F.col("matched") & F.col("series").isin(*RUN_GAUGES) & (F.col("kind") == "gauge")
+                          & (F.col("labels")["env"] == "orch") & ~F.isnan("value"))
+    states = gauges.select("series", F.col("sent_at").alias("at"), "sample_id", F.col("value").alias("state"))
+    runs = runs.dropDuplicates(["run_id"]).select("run_id", "source", "logical_ts", "started_at", "state")
+    moments = runs.select("run_id", F.col("started_at").alias("at"), F.explode(F.array(*map(F.lit, RUN_GAUGES))).alias("series"))
+    found = latest_before(moments, states, ["series"], F.to_date("at"), ["sample_id"])
+    values = found.groupBy("run_id").agg(*[
+        F.max(F.when(F.col("series") == series, F.col("state"))).alias(name) for series, name in RUN_GAUGES.items()])
+    return runs.join(values, "run_id")
 
 
 def task_health(mapped: DataFrame) -> DataFrame:

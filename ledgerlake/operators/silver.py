@@ -106,9 +106,23 @@ def silver_of_files(files: DataFrame, extra: list[str] | None = None) -> DataFra
 
 def projected_files(files: DataFrame) -> DataFrame:
     """The 18 kept keys of every object record of the given files, numbers as they were written."""
-    return project_record(envelope_records(files, as_text=[key for key, _ in PROJECTED_FIELDS]))
+    return project_record(envelope_records(files, as_text=[key for key, _ in PROJECTED_FIELDS], nested=True))
 
 
 def with_day(df: DataFrame) -> DataFrame:
     """Rows that belong to a day (year, month and day all present)."""
     return df.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
+
+
+def silver_difference(rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Silver rows that one choice of bronze files gives more often than another, with how many more.
+
+    ``before`` and ``after`` name the live files of two versions, ``rows`` has the bodies.  Files that
+    both hold give the same rows, so only the others are parsed.
+    """
+    came, went = after.join(before, "file_id", "left_anti"), before.join(after, "file_id", "left_anti")
+    changed = came.select("file_id", F.lit(1).alias("copies")).unionByName(went.select("file_id", F.lit(-1).alias("copies")))
+    files = rows.select("file_id", "body").join(changed, "file_id").dropDuplicates(["file_id"])
+    more = silver_of_files(files, extra=["copies"]).groupBy(*SILVER_COLUMNS).agg(F.sum("copies").alias("copies"))
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed")
+    return more.where("copies != 0").select(*SILVER_COLUMNS, change.alias("change"), F.abs("copies").alias("copies"))

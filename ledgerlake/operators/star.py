@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import exact_total
 from ledgerlake.operators.gold import SALES_FACT
 
 DAY = ["year", "month", "day"]
@@ -53,3 +54,19 @@ def revenue_by_country_product(star: DataFrame) -> DataFrame:
     return (star.groupBy("country", "product_id")
             .agg(F.min("product_name").alias("product_name"), *revenue_measures())
             .select("country", "product_id", "product_name", "sales", "units", "revenue"))
+
+
+def revenue_cube(star: DataFrame) -> DataFrame:
+    """Sales by month, country and product with every subtotal and the grand total.
+
+    ``all_months``, ``all_countries`` and ``all_products`` tell a total from a NULL value.  Rows are
+    added up per buyer first, so the eight levels are made from those sums and not from all sales.
+    """
+    dimensions = {"all_months": "_month", "all_countries": "country", "all_products": "product_id"}
+    per_buyer = star.groupBy(F.struct("year", "month").alias("_month"), "country", "product_id", "user_id").agg(
+        F.count("*").alias("sales"), F.sum("quantity").alias("units"), exact_total("amount_spent").alias("revenue"))
+    cube = per_buyer.cube(*dimensions.values()).agg(
+        *[(F.grouping(column) == 1).alias(name) for name, column in dimensions.items()], F.sum("sales").alias("sales"),
+        F.sum("units").alias("units"), exact_total("revenue").alias("revenue"), F.countDistinct("user_id").alias("buyers"))
+    return cube.where("sales > 0").select(
+        *dimensions, "_month.year", "_month.month", "country", "product_id", "sales", "units", "revenue", "buyers")

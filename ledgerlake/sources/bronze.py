@@ -74,6 +74,10 @@ def numbers_as_text(body: Column, keys: Sequence[str]) -> Column:
     return F.regexp_replace(body, key + number, '$1"$2"')
 
 
+def _items(doc: Column) -> Column:
+    return F.try_variant_get(doc, f"$.{ENVELOPE_KEY}", "array<variant>")
+
+
 def parse_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     """Parse each body once: ``doc`` (variant), ``items`` (the record array) and ``status``.
 
@@ -82,8 +86,7 @@ def parse_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
     """
     doc = F.try_parse_json(F.col(body))
     parsed = files.withColumn("doc", doc).drop(body)
-    items = F.try_variant_get(F.col("doc"), f"$.{ENVELOPE_KEY}", "array<variant>")
-    parsed = parsed.withColumn("items", items)
+    parsed = parsed.withColumn("items", _items(F.col("doc")))
     status = (F.when(F.col("doc").isNull(), F.lit("unparsable"))
               .when(F.col("items").isNull(), F.lit("no_list"))
               .when(F.size("items") == 0, F.lit("empty")))
@@ -91,23 +94,34 @@ def parse_envelopes(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def envelope_records(files: DataFrame, outer: bool = False, body: str = "body",
-                     as_text: Sequence[str] = ()) -> DataFrame:
+                     as_text: Sequence[str] = (), nested: bool = False) -> DataFrame:
     """One row per element of each file's record array, with 0-based ``position``.
 
     ``item`` is the element as a variant and ``rec`` the element as
     ``map<string, variant>`` when it is a JSON object (NULL otherwise).  With
     ``outer`` a file without records keeps one row with NULL position.  Numbers
-    under the keys ``as_text`` are read as strings of the same characters.
+    under the keys ``as_text`` are read as strings of the same characters; with ``nested`` those inside
+    objects and arrays stay numbers, which takes a second look at the body.
 
     The explode is always an outer one, as Spark would run the whole parsing a second time to
     leave out files without records before an inner one.  Elements are made objects ahead of it
     for the same reason: a filter on ``rec`` then reads a value that is there.
     """
+    if nested:
+        files = files.withColumn("_unchanged", _items(F.try_parse_json(body)))
     if as_text:
         files = files.withColumn(body, numbers_as_text(F.col(body), as_text))
     parsed = parse_envelopes(files, body)
-    elements = F.transform("items", lambda item: F.struct(item.alias("item"), as_object(item).alias("rec")))
-    keep = [c for c in parsed.columns if c != "items"]
+
+    def element(item: Column, place: Column) -> Column:
+        rec = as_object(item)
+        if nested:
+            rec = F.transform_values(rec, lambda key, value: F.when(
+                F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), as_object(F.get("_unchanged", place))[key]).otherwise(value))
+        return F.struct(item.alias("item"), rec.alias("rec"))
+
+    elements = F.transform("items", element)
+    keep = [c for c in parsed.columns if c not in ("items", "_unchanged")]
     exploded = parsed.select(*keep, F.posexplode_outer(elements).alias("position", "_element"))
     records = exploded.select(*keep, "position", "_element.item", "_element.rec")
     return records if outer else records.where(F.col("position").isNotNull())
@@ -136,17 +150,24 @@ def write_envelopes(envelopes: DataFrame, root: str, partition_cols: list[str])
      .text(root))
 
 
-def read_envelope_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read envelopes written by :func:`write_envelopes`; partition columns come from the folders."""
-    return spark.read.text(root).withColumnRenamed("value", "body")
+def read_envelope_files(spark: SparkSession, root: str,
+                        partitions: str = "source string, year int, month int, day int, hour int") -> DataFrame:
+    """Read envelopes written by :func:`write_envelopes`, as ``body`` and the columns that name their folders.
+
+    A root that no envelope was written to has no such folders, and gives no rows.
+    """
+    schema = f"body string, {partitions}"
+    if spark.read.text(root).columns == ["value"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(root)
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes landed by hour, as ``file_id, path, body``; the hour is the id."""
-    files = spark.read.schema("value string, year int, month int, day int, hour int").text(root)
+    files = read_envelope_files(spark, root, "year int, month int, day int, hour int")
     path = F.format_string(f"{ENVELOPE_KEY}/year=%d/month=%d/day=%d/hour=%d.json", *DAY, "hour")
     hour = F.col("year") * 1_000_000 + F.col("month") * 10_000 + F.col("day") * 100 + F.col("hour")
-    return files.select(hour.cast("bigint").alias("file_id"), path.alias("path"), F.col("value").alias("body"))
+    return files.select(hour.cast("bigint").alias("file_id"), path.alias("path"), "body")
 
 
 def mask_secrets(items: Column, secrets: Sequence[str]) -> Column:

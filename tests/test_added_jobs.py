@@ -34,6 +34,12 @@ def test_numbers_keep_their_characters(spark):
     assert (row.user_id, row.unit_price, row.city) == ("501.0", 25.5, 'said "id": 7.0, then left')
 
 
+def test_numbers_inside_objects_and_arrays_stay_numbers(spark):
+    body = envelope([record(address={"city": 7}, state=[{"id": 2.5}], city=7)])
+    raw = projected_files(envelopes(spark, [_file(1, 10, body)])).first()
+    assert (raw.address, raw.state, raw.city) == ('{"city":7}', '[{"id":2.5}]', "7")
+
+
 def test_clean_build_splits_all_records(spark):
     rows = [_file(1, 10, envelope([record(), record(email="no address"), 5])), _file(2, 11, envelope([]))]
     warehouse = _warehouse()
