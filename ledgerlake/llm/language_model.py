@@ -30,6 +30,8 @@ LEVEL_FACTOR = 1.5
 PROBES = 10
 #: Weight of what follows a word in the mixture with the word's own frequency.
 PAIR_WEIGHT = 0.1
+#: Counts of pairs that a task gathers, at 12 bytes each.
+HELD = 1 << 21
 #: Bytes of text whose words are looked up together.
 BLOCK_BYTES = 24 << 20
 
@@ -81,24 +83,59 @@ def _short(pairs: np.ndarray, bits: int) -> np.ndarray:
     return (pairs >> _U(32 - bits)).astype(np.uint32)
 
 
+def _added_up(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending different keys with their counts over all arrays."""
+    joined = np.concatenate(keys)
+    order = np.argsort(joined)
+    joined = joined[order]
+    first = np.flatnonzero(np.append(True, joined[1:] != joined[:-1]))
+    return joined[first], np.add.reduceat(np.concatenate(times)[order], first, dtype=np.uint32)
+
+
+class _Counts:
+    """Counts of hashes, gathered from slice to slice."""
+
+    def __init__(self) -> None:
+        self.keys: list[np.ndarray] = []
+        self.times: list[np.ndarray] = []
+
+    def add(self, hashes: np.ndarray) -> None:
+        different, times = np.unique(hashes, return_counts=True)
+        self.keys.append(different)
+        self.times.append(times.astype(np.uint32))
+
+    def size(self) -> int:
+        return sum(map(len, self.keys))
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        """All counts so far, which are then held once for each hash."""
+        keys, times = _added_up(self.keys, self.times)
+        self.keys, self.times = [keys], [times]
+        return keys, times
+
+
 def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the words and pairs of each batch, packed by range."""
-    for batch in batches:
-        found = [_tokens(part.column("text"))[:2] for part in slices(batch, "text")]
-        if not found:
-            continue
-        tokens = np.concatenate([t for t, _ in found])
-        pairs = _pairs(tokens, np.concatenate([b for _, b in found]))
-        del found
-        single, single_times = np.unique(tokens, return_counts=True)
-        pairs, pair_times = np.unique(pairs, return_counts=True)
-        rows = [
-            (number, single[s].tobytes(), single_times[s].astype(np.uint32).tobytes(),
-             _short(pairs[p], bits).tobytes(), pair_times[p].astype(np.uint32).tobytes())
-            for number, (s, p) in enumerate(zip(_ranges(single, bits), _ranges(pairs, bits), strict=True))
-        ]
+    """Counts of words and pairs, packed by range; a task gathers at most HELD of them before it passes them on."""
+    def packed(single: _Counts, pairs: _Counts) -> pa.RecordBatch:
+        (words_, words_n), (pairs_, pairs_n) = single.merge(), pairs.merge()
+        rows = [(number, words_[w].tobytes(), words_n[w].tobytes(), _short(pairs_[p], bits).tobytes(), pairs_n[p].tobytes())
+                for number, (w, p) in enumerate(zip(_ranges(words_, bits), _ranges(pairs_, bits), strict=True))]
         columns = [pa.array(column) for column in zip(*rows, strict=True)]
-        yield pa.RecordBatch.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], names=["range", "w", "wn", "p", "pn"])
+        return pa.RecordBatch.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], names=["range", "w", "wn", "p", "pn"])
+
+    single, pairs = _Counts(), _Counts()
+    for batch in batches:
+        for part in slices(batch, "text"):
+            tokens, before, _ = _tokens(part.column("text"))
+            single.add(tokens)
+            pairs.add(_pairs(tokens, before))
+            if pairs.size() > HELD:
+                single.merge()
+                if len(pairs.merge()[0]) > HELD // 2:
+                    yield packed(single, pairs)
+                    single, pairs = _Counts(), _Counts()
+    if pairs.keys:
+        yield packed(single, pairs)
 
 
 def _total(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
