@@ -10,8 +10,10 @@ every article element is returned whole, without the parts in it that are marked
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,88 +45,124 @@ NOT_ARTICLE = re.compile(
     r"discussion|respond|widget|pagination|pager|copyright|legal|hidden|contentinfo|complementary)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Blocks that hold a piece of an article at most.
+NO_REGION = frozenset("p li h1 h2 h3 td pre blockquote".split())
 _SPACE = re.compile(r"\s+")
-_DEEPEST = 500
 
 
 class Line:
-    """Text of one block, the tags met in it, and the elements around it."""
+    """Text of one block, the tags met in it, and the innermost block element around it."""
 
-    __slots__ = ("text", "tags", "path")
+    __slots__ = ("text", "tags", "at")
 
-    def __init__(self, path: tuple[int, ...]) -> None:
+    def __init__(self, at: int) -> None:
         self.text: list[str] = []
         self.tags = 0
-        self.path = path
+        self.at = at
+
+
+class _Open(NamedTuple):
+    """An open element: whether its text is skipped, whether an article or main element holds it, and its innermost block."""
+
+    name: str
+    number: int
+    skip: bool
+    in_article: bool
+    block: int
 
 
 class _PageLines(HTMLParser):
-    """Collects the lines of a page while it is parsed."""
+    """Collects the lines and elements of a page while it is parsed.
+
+    Elements are numbered from 1 as they open, so an element's number is higher than that of
+    the one around it, which `parents` names.  Number 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines = [Line(())]
-        self.names: dict[int, str] = {}
+        self.lines = [Line(0)]
+        self.names = [""]
+        self.parents = [0]
         self.marked: set[int] = set()
-        self.around: dict[int, tuple[int, ...]] = {}
-        self._open: list[tuple[str, int, bool]] = []
-        self._next = 0
-
-    def _new_line(self) -> None:
-        self.lines.append(Line(tuple(number for name, number, _ in self._open if name not in INLINE)))
-
-    def _skipping(self) -> bool:
-        return bool(self._open) and self._open[-1][2]
+        self.shown: set[int] = set()
+        self._open = [_Open("", 0, False, False, 0)]
+        self._open_names: Counter[str] = Counter()
 
     def _close(self, place: int) -> None:
-        block = any(name not in INLINE for name, _, _ in self._open[place:])
+        closed = self._open[place:]
         del self._open[place:]
-        if block:
-            self._new_line()
+        self._open_names.subtract(element.name for element in closed)
+        if any(element.name not in INLINE for element in closed):
+            self.lines.append(Line(self._open[-1].block))
+
+    def _close_before(self, tag: str) -> None:
+        """End the element that the start of this one ends."""
+        ended = CLOSES.get(tag, ())
+        if any(self._open_names[name] for name in ended):
+            for place in range(len(self._open) - 1, 0, -1):
+                name = self._open[place].name
+                if name in ended:
+                    self._close(place)
+                    return
+                if name not in INLINE and name not in CLOSES:
+                    return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.lines[-1].tags += 1
         if tag in VOID:
-            if tag in ("br", "hr") and not self._skipping():
+            if tag in ("br", "hr") and not self._open[-1].skip:
                 self.lines[-1].text.append(" ")
             return
-        for place in range(len(self._open) - 1, -1, -1):
-            name = self._open[place][0]
-            if name in CLOSES.get(tag, ()):
-                self._close(place)
-                break
-            if name not in INLINE and name not in CLOSES:
-                break
+        self._close_before(tag)
+        around = self._open[-1]
         marks = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
         hidden = any(key == "hidden" or (key == "aria-hidden" and value == "true") for key, value in attrs)
-        within_article = any(name in ("article", "main") for name, _, _ in self._open)
         marked = tag not in ("html", "body", "main", "article", "header") and bool(NOT_ARTICLE.search(marks))
         skip = (
-            self._skipping() or hidden or tag in HIDDEN or tag in FRAME
-            or (tag == "header" and not within_article) or (marked and tag in INLINE)
+            around.skip or hidden or tag in HIDDEN or tag in FRAME
+            or (tag == "header" and not around.in_article) or (marked and tag in INLINE)
         )
-        if len(self._open) < _DEEPEST:
-            self._next += 1
-            self.names[self._next] = tag
-            if marked:
-                self.marked.add(self._next)
-            if tag in ("article", "h1") and not skip:
-                self.around[self._next] = tuple(number for _, number, _ in self._open)
-            self._open.append((tag, self._next, skip))
+        number = len(self.names)
+        self.names.append(tag)
+        self.parents.append(around.number)
+        if marked:
+            self.marked.add(number)
+        if not skip:
+            self.shown.add(number)
+        in_article = around.in_article or tag in ("article", "main")
+        self._open.append(_Open(tag, number, skip, in_article, around.block if tag in INLINE else number))
+        self._open_names[tag] += 1
         if tag not in INLINE:
-            self._new_line()
+            self.lines.append(Line(number))
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        for place in range(len(self._open) - 1, -1, -1):
-            if self._open[place][0] == tag:
-                self._close(place)
-                return
+        if self._open_names[tag]:
+            place = len(self._open) - 1
+            while self._open[place].name != tag:
+                place -= 1
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
-        if not self._skipping():
+        if not self._open[-1].skip:
             self.lines[-1].text.append(data)
 
+    def held(self, own: Iterable[tuple[int, float]]) -> list[float]:
+        """For every element, the sum of what is given for it and for all elements in it."""
+        total = [0.0] * len(self.names)
+        for number, value in own:
+            total[number] += value
+        for number in range(len(total) - 1, 0, -1):
+            total[self.parents[number]] += total[number]
+        return total
+
+    def within(self, elements: Collection[int]) -> list[bool]:
+        """For every element, whether it is one of the given ones or in one."""
+        inside = [number in elements for number in range(len(self.names))]
+        for number in range(1, len(inside)):
+            inside[number] = inside[number] or inside[self.parents[number]]
+        return inside
+
 
 def _dense(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:
     """Which lines belong to the content: smoothed ratios in the upper of two clusters.
@@ -165,39 +203,42 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(text) for _, text in lines], dtype=float)
     content = _dense(sizes / np.array([max(1, line.tags) for line, _ in lines]))
-    apart = _apart(page, [line.path for line, _ in lines], np.where(content, sizes, 0.0))
-    lines = [(line, text) for line, text in lines if apart.isdisjoint(line.path)]
+    apart = page.within(_apart(page, [line.at for line, _ in lines], np.where(content, sizes, 0.0).tolist()))
+    lines = [(line, text) for line, text in lines if not apart[line.at]]
     if not lines:
         return ""
     content = _dense(np.array([len(text) / max(1, line.tags) for line, text in lines]))
-    in_article = [any(page.names[number] == "article" for number in line.path) for line, _ in lines]
-    article = _article(page, [line.path for (line, _), own in zip(lines, content | np.array(in_article), strict=True) if own])
-    return " ".join(text for line, text in lines if article is None or article in line.path)
+    in_article = page.within({number for number, name in enumerate(page.names) if name == "article"})
+    kept = page.within({_article(page, [line.at for (line, _), own in zip(lines, content, strict=True) if own or in_article[line.at]])})
+    return " ".join(text for line, text in lines if kept[line.at])
 
 
-def _apart(page: _PageLines, paths: list[tuple[int, ...]], weights: np.ndarray) -> set[int]:
+def _apart(page: _PageLines, places: list[int], weights: list[float]) -> set[int]:
     """Elements marked as something else that do not just wrap the article.
 
     A wrapper holds a main heading or a main element, or half of the dense text and every
     article element.
     """
-    articles = [around for number, around in page.around.items() if page.names[number] == "article"]
-    wrappers = {n for number, around in page.around.items() if page.names[number] == "h1" for n in around}
-    wrappers |= {n for path in paths for place, n in enumerate(path) if any(page.names[inner] == "main" for inner in path[place + 1 :])}
-    for number in page.marked - wrappers:
-        held = sum(weight for path, weight in zip(paths, weights, strict=True) if number in path)
-        if held >= 0.5 * weights.sum() and all(number in around for around in articles):
-            wrappers.add(number)
-    return page.marked - wrappers
-
-
-def _article(page: _PageLines, paths: list[tuple[int, ...]]) -> int | None:
+    if not page.marked:
+        return set()
+    lines = page.held((place, 1) for place in places)
+    weight = page.held(zip(places, weights, strict=True))
+    articles = page.held((number, 1) for number in page.shown if page.names[number] == "article")
+    main = page.held(
+        (number, 1) for number, name in enumerate(page.names) if (name == "main" and lines[number]) or (name == "h1" and number in page.shown))
+    return {number for number in page.marked
+            if not (main[number] > (page.names[number] == "h1" and number in page.shown))
+            and not (weight[number] >= 0.5 * weight[0] and articles[number] == articles[0])}
+
+
+def _article(page: _PageLines, places: list[int]) -> int:
     """The element around all given lines: the innermost article or main element that holds
-    them, else the smallest block, or None for the whole page."""
-    holding = set(paths[0]).intersection(*paths[1:])
+    them, else the smallest block, or 0 for the whole page."""
+    lines = page.held((place, 1) for place in places)
+    holding = [number for number in range(1, len(lines)) if lines[number] == lines[0]]
     marked = [n for n in holding if page.names[n] in ("article", "main")]
-    blocks = [n for n in holding if page.names[n] not in ("p", "li", "h1", "h2", "h3", "td", "pre", "blockquote")]
-    return max(marked or blocks, default=None)
+    blocks = [n for n in holding if page.names[n] not in NO_REGION and page.names[n] not in INLINE]
+    return max(marked or blocks, default=0)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
