@@ -51,16 +51,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Keep, of each class of near copies, the document with the lowest doc_id.
+    """Keep one document of each class of near copies.
 
-    A row that repeats a doc_id is a copy too.  Documents without an id or without words
-    have no copies and stay.
+    Rows go by a hash of their id and text, so different texts that share a doc_id, or lack one,
+    are judged each for itself.  A row that repeats another one whole is a copy too.  Documents
+    without words have no other copies.
     """
-    found = near_duplicates.near_duplicates(docs.select(F.col("doc_id").alias("key"), "text"))
-    copies = found.where("class_id != key").select(F.col("key").alias("doc_id")).distinct()
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), "doc_id")
-    return kept.withColumn("number", number).where("number = 1 OR doc_id IS NULL").select("row.*")
+    key = F.xxhash64("doc_id", "text").alias("key")
+    found = near_duplicates.near_duplicates(docs.select(key, "text"))
+    firsts = found.where("class_id = key").select("key").distinct()
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    kept = docs.select(F.struct(*docs.columns).alias("row"), key).join(firsts, "key", "left_semi")
+    return kept.withColumn("number", number).where("number = 1").select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
