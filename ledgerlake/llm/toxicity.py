@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.letters import EDGE, letters
 from ledgerlake.llm.words import mix, schema_with, slices
+from ledgerlake.session import checkpoint_dir
 
 #: Lengths of n-grams in letters; the edge of a word counts as one.
 GRAM_SIZES = (5, 7, 9)
@@ -28,6 +29,8 @@ TRAINING_TEXTS = 20_000
 FEATURES = 20_000
 #: An n-gram must occur in so many training texts.
 LEAST_TEXTS = 5
+#: Cells of the training matrix that one step of a sum takes.
+CELLS = 1 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -93,22 +96,35 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _regression(
-    rows: np.ndarray, columns: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, penalty: float = 1.0, steps: int = 300
-) -> tuple[np.ndarray, float]:
+class _Matrix:
+    """Which n-grams each training text has; sums over it take a bounded number of cells at a time."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> None:
+        self.cells = [(rows[at : at + CELLS], columns[at : at + CELLS]) for at in range(0, len(rows), CELLS)]
+        self.n_rows, self.n_columns = n_rows, n_columns
+
+    def by_text(self, of_grams: np.ndarray) -> np.ndarray:
+        """For each text, the sum of what its n-grams have."""
+        return sum((np.bincount(r, of_grams[c], self.n_rows) for r, c in self.cells), np.zeros(self.n_rows))
+
+    def by_gram(self, of_texts: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of what its texts have."""
+        return sum((np.bincount(c, of_texts[r], self.n_columns) for r, c in self.cells), np.zeros(self.n_columns))
+
+
+def _regression(matrix: _Matrix, ratios: np.ndarray, toxic: np.ndarray, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge-penalised logistic regression, by accelerated gradient steps.
 
-    `rows` and `columns` say where the matrix is not zero; there it holds the column's ratio.
+    Where a text has an n-gram, its feature is the n-gram's ratio.
     """
-    values = ratios[columns]
     weights = ahead = np.zeros(len(ratios))
     bias = bias_ahead = float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
-    rate = 1.0 / (penalty + 0.25 * max(1.0, _largest(rows, columns, values, len(toxic), len(ratios))))
+    rate = 1.0 / (penalty + 0.25 * max(1.0, _largest(matrix, ratios)))
     bias_rate = 4.0 / max(1, len(toxic))
     for step in range(steps):
-        score = bias_ahead + np.bincount(rows, values * ahead[columns], len(toxic))
+        score = bias_ahead + matrix.by_text(ratios * ahead)
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
-        new = ahead - rate * (np.bincount(columns, values * error[rows], len(ratios)) + penalty * ahead)
+        new = ahead - rate * (ratios * matrix.by_gram(error) + penalty * ahead)
         new_bias = bias_ahead - bias_rate * error.sum()
         momentum = step / (step + 3)
         ahead, bias_ahead = new + momentum * (new - weights), new_bias + momentum * (new_bias - bias)
@@ -116,12 +132,12 @@ def _regression(
     return weights, bias
 
 
-def _largest(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int, n_columns: int) -> float:
-    """The largest eigenvalue of the matrix times itself, by power iteration."""
-    vector = np.ones(n_columns)
+def _largest(matrix: _Matrix, ratios: np.ndarray) -> float:
+    """The largest eigenvalue of the feature matrix times itself, by power iteration."""
+    vector = np.ones(len(ratios))
     size = 0.0
     for _ in range(20):
-        vector = np.bincount(columns, values * np.bincount(rows, values * vector[columns], n_rows)[rows], n_columns)
+        vector = ratios * matrix.by_gram(matrix.by_text(ratios * vector))
         size = float(np.linalg.norm(vector))
         if not size:
             return 0.0
@@ -142,7 +158,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_texts: int = TRA
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts)
     )
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").checkpoint()
     size = {row.toxic: row.n for row in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic_texts, other_texts = size.get(1, 0), size.get(0, 0)
     if not toxic_texts or not other_texts:
@@ -174,10 +191,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training_texts: int = TRA
 
     cells = texts.mapInArrow(select, "doc_id long, toxic int, grams array<int>").orderBy("doc_id").toArrow()
     lists = cells.column("grams").combine_chunks()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    columns = np.searchsorted(grams, lists.flatten().to_numpy(zero_copy_only=False))
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    places = np.zeros(1 << HASH_BITS, dtype=np.int32)
+    places[grams] = np.arange(len(grams))
+    matrix = _Matrix(rows, places[lists.flatten().to_numpy(zero_copy_only=False)], len(lists), len(grams))
     ratios = np.array([ratio for _, ratio in chosen])
-    weights, bias = _regression(rows, columns, ratios, cells.column("toxic").to_numpy().astype(float))
+    weights, bias = _regression(matrix, ratios, cells.column("toxic").to_numpy().astype(float))
     return ToxicityModel(grams, weights * ratios, bias)
 
 
