@@ -9,9 +9,10 @@ from ledgerlake.functions.stamps import event_stamp
 from ledgerlake.jobs import common
 from ledgerlake.operators import bronze_reports as reports
 from ledgerlake.operators import landing
+from ledgerlake.operators.persons import resolve_persons
 from ledgerlake.operators.silver import SILVER_COLUMNS, SILVER_SCHEMA
 from ledgerlake.plans.storage import scan_day, write_days
-from ledgerlake.session import scratch_path
+from ledgerlake.session import checkpoint_dir, scratch_path
 from ledgerlake.sources import bronze
 from ledgerlake.sources.tables import read_table
 
@@ -159,6 +160,12 @@ def field_type_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.field_types(common.records(spark, root))
 
 
+def person_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each record, found by ids and emails that records share."""
+    checkpoint_dir(spark)
+    return resolve_persons(common.records(spark, root))
+
+
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_records(common.records(spark, root))
 

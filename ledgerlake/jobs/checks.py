@@ -11,6 +11,7 @@ from ledgerlake.operators.silver import silver_of_files
 from ledgerlake.plans import runs
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.session import scratch_path
+from ledgerlake.sources.tables import read_table
 
 DAY = ["year", "month", "day"]
 
@@ -114,3 +115,11 @@ def silver_clean_build(spark: SparkSession, root: str) -> DataFrame:
     """Silver of the records that keep the contract; the others are stored in quarantine with reasons."""
     warehouse = Warehouse(scratch_path(spark, "clean"))
     return runs.clean_build(spark, common.live_files(spark, root), warehouse)
+
+
+def quarantine_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Build clean silver, then mend what is known of the quarantined records and load those now clean."""
+    warehouse = Warehouse(scratch_path(spark, "reload"))
+    files = common.live_files(spark, root)
+    runs.clean_build(spark, files, warehouse)
+    return runs.reload_quarantine(spark, files, read_table(spark, root, "product_catalog"), warehouse)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import common
 from ledgerlake.jobs.bronze import land_responses
-from ledgerlake.operators.silver import SILVER_SCHEMA
+from ledgerlake.operators.gold import build_gold
+from ledgerlake.operators.silver import SILVER_SCHEMA, silver_of_files
 from ledgerlake.plans import runs, serving
+from ledgerlake.plans.erasure import erase_inactive
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.plans.storage import read_or_empty, write_days
 from ledgerlake.session import scratch_path
@@ -82,6 +84,16 @@ def missed_hours_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return runs.catch_up(spark, files, log, warehouse)
 
 
+def inactive_user_erasure(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
+    """Store silver and gold, then erase users who have bought nothing for ``days`` days from every layer."""
+    warehouse = Warehouse(scratch_path(spark, "warehouse"))
+    files = common.live_files(spark, root)
+    write_days(silver_of_files(files), warehouse.silver)
+    for name, table in build_gold(read_or_empty(spark, warehouse.silver, SILVER_SCHEMA)).items():
+        write_days(table, warehouse.gold(name))
+    return erase_inactive(spark, files, warehouse, days)
+
+
 def api_to_star_run(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Land captured API responses, read the landed files back and load them up to the star schema."""
     warehouse = Warehouse(scratch_path(spark, "warehouse"), fmt)

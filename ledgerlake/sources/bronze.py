@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.contract import CONTRACT_FIELDS
 from ledgerlake.functions.variants import as_object
 
 ENVELOPE_KEY = "sales_data"
@@ -63,15 +64,15 @@ def distinct_files(envelopes: DataFrame) -> DataFrame:
             .where(F.col("_copy_rank") == 1).drop("_copy_rank"))
 
 
-def numbers_as_text(body: Column, keys: Sequence[str]) -> Column:
-    """Turn JSON numbers under the given keys into JSON strings of the same characters.
+def numbers_as_text(body: Column, keys: Sequence[str], mark: str = "") -> Column:
+    """Turn JSON numbers under the given keys into JSON strings of the same characters, after ``mark``.
 
     Parsing keeps the value of a number but not how it was written (``25.50``).  Inside a JSON
     string a quote is escaped, so the pattern never matches there.
     """
     key = rf'("(?<!\\")(?:{"|".join(keys)})"\s*+:\s*+(?=[-\d]))'
     number = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
-    return F.regexp_replace(body, key + number, '$1"$2"')
+    return F.regexp_replace(body, key + number, f'$1"{mark}$2"')
 
 
 def _items(doc: Column) -> Column:
@@ -180,6 +181,23 @@ def mask_secrets(items: Column, secrets: Sequence[str]) -> Column:
     return F.concat(F.lit(f'{{"{ENVELOPE_KEY}": ['), F.coalesce(records, F.lit("")), F.lit("]}"))
 
 
+def without_records(body: Column, positions: Column) -> Column:
+    """The envelope without the records at the given positions; the others keep their order and values.
+
+    Numbers of contract fields keep their characters too: while the body is parsed they are strings
+    that start with a character for private use.  An envelope that holds no records, or is no JSON,
+    becomes an empty one.  NULL positions leave an envelope with records as it is.
+    """
+    mark = "\ue000"
+    items = _items(F.try_parse_json(numbers_as_text(body, CONTRACT_FIELDS, mark)))
+    kept = F.filter(items, lambda item, place: ~F.array_contains(positions, place))
+    records = F.regexp_replace(F.array_join(F.transform(kept, lambda item: F.to_json(item)), ", "), f'"{mark}([^"]*+)"', "$1")
+    rebuilt = F.concat(F.lit(f'{{"{ENVELOPE_KEY}": ['), F.coalesce(records, F.lit("")), F.lit("]}"))
+    has_records = F.size(_items(F.try_parse_json(body))) > 0
+    return (F.when(positions.isNotNull(), rebuilt).when(has_records, body)
+            .otherwise(F.lit(f'{{"{ENVELOPE_KEY}": []}}')))
+
+
 def envelope_body(items: Column) -> Column:
     """Serialise an array of variants as a bronze envelope."""
     return F.to_json(F.struct(items.alias(ENVELOPE_KEY)))
