@@ -150,6 +150,20 @@ def as_text(anchors: str) -> Column:
     return F.array_join(F.transform(anchors, lambda anchor: F.lpad(F.hex(anchor), 16, "0")), "")
 
 
+def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """Add the fingerprints of some text columns, and how alike each other text is to the first.
+
+    The new columns are fingerprint, and for each other column <column>_fingerprint and near_<column>.
+    """
+    anchors = {name: f"{name}_anchors" for name in (text, *others)}
+    columns = docs.columns
+    for name, found in anchors.items():
+        docs = with_anchors(docs, name, found)
+    compared = [column for name in others for column in (
+        as_text(anchors[name]).alias(f"{name}_fingerprint"), likeness(anchors[text], anchors[name]).alias(f"near_{name}"))]
+    return docs.select(*columns, as_text(anchors[text]).alias("fingerprint"), *compared)
+
+
 def with_next(docs: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """Add columns of the next row by ascending `key`; the first row follows the last.
 
