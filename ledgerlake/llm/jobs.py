@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    fingerprints,
     language_model,
     languages,
     main_text,
@@ -94,29 +93,6 @@ def main_text_report(spark: SparkSession, tables_root: str) -> DataFrame:
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def fingerprint_report(spark: SparkSession, tables_root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are.
-
-    The edited copy ends with the beginning of the next document by doc_id instead of its
-    own last half.  near_edited should be well above near_next, the likeness to that next
-    document itself, if the fingerprints are any good.
-    """
-    docs = read_table(spark, tables_root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_next(docs, "doc_id", {"text": "next_text"})
-    n_chars = F.length("text")
-    replaced = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - replaced), F.substring("next_text", F.lit(1), replaced))
-    docs = docs.withColumn("edited", edited)
-    for text, name in (("text", "anchors"), ("next_text", "next_anchors"), ("edited", "edited_anchors")):
-        docs = fingerprints.with_anchors(docs, text, name)
-    return docs.select(
-        "doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text("anchors").alias("fingerprint"),
-        fingerprints.as_text("edited_anchors").alias("edited_fingerprint"),
-        fingerprints.likeness("anchors", "edited_anchors").alias("near_edited"),
-        fingerprints.likeness("anchors", "next_anchors").alias("near_next"))
-
-
 def _words(text: str) -> Column:
     """Number of words of a text; a null text has none."""
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), quality.SPACE), "")).cast("long")

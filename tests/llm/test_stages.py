@@ -1,6 +1,5 @@
 """Stages of the corpus pipeline and the text reports on small made-up documents, beside plain versions."""
 
-import hashlib
 import random
 import zlib
 from itertools import combinations
@@ -72,15 +71,6 @@ def test_quality_report_combines_both_verdicts(spark, root, rows):
         assert row.kept == (not row.base_failed and not row.broken_rules)
 
 
-def test_fingerprint_report_edits_the_last_half(spark, root, rows):
-    found = _by_id(jobs.fingerprint_report(spark, root))
-    for (number, text, *_), (_, following, *_) in zip(rows, rows[1:] + rows[:1], strict=True):
-        text, following = text or "", following or ""
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert (found[number].n_chars, found[number].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-
-
 def test_mix_takes_each_source_near_its_target(spark, root, rows):
     found = jobs.source_mix_report(spark, root).collect()
     sizes = {s: sum(len((r[1] or "").split()) for r in rows if r[3] == s) for s in ("s0", "s1", "s2")}
