@@ -2,9 +2,9 @@
 
 The filter keeps, for every pair of neighbouring words, the logarithm of its count: a pair
 of level q is entered q times, once with each number up to q.  Asking for 1, 2 and so on
-until one is missing gives the level back (Talbot and Osborne, 2007).  It is small enough
-to broadcast.  Exact counts of single words are not, so blocks of text fetch just the
-counts of their own words.
+until one is missing gives the level back (Talbot and Osborne, 2007).  The filter lies in
+segments beside exact counts of single words.  No task or driver holds all of it: blocks of
+text ask the segments for just their own pairs and words.
 
 Words are the runs of anything but ASCII white space, with A-Z read as a-z, and each text
 ends with an end token.
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import mix, slices, words
-from ledgerlake.session import checkpoint_dir
+from ledgerlake.session import scratch_path
 
 #: Counts are kept to within this factor.
 LEVEL_FACTOR = 1.5
@@ -41,15 +41,36 @@ START = mix(np.array([2], dtype=np.uint64))[0]
 
 
 class WordModel(NamedTuple):
-    """The filter in segments by the leading bits of a pair, and exact counts of words as a table."""
+    """A table of ranges, by the leading bits of a word or pair: exact counts of words and a segment of the filter."""
 
-    bits: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
     range_bits: int
     tokens: int
     distinct: int
-    counts: DataFrame
+    ranges: DataFrame
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of whole numbers, those of one place after those of another, as small numbers then compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(rows: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers that each row has packed."""
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(row, np.uint8).reshape(size, -1).T).view(kind).ravel() for row in rows.to_pylist()]
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending hashes, packed as the steps between them."""
+    return _packed(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpacked_keys(rows: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=kind) for steps in _unpacked(rows, kind)]
+
+
+def _joined(parts: list[np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *parts])
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +139,7 @@ def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     """Counts of words and pairs, packed by range; a task gathers at most HELD of them before it passes them on."""
     def packed(single: _Counts, pairs: _Counts) -> pa.RecordBatch:
         (words_, words_n), (pairs_, pairs_n) = single.merge(), pairs.merge()
-        rows = [(number, words_[w].tobytes(), words_n[w].tobytes(), _short(pairs_[p], bits).tobytes(), pairs_n[p].tobytes())
+        rows = [(number, _packed_keys(words_[w]), _packed(words_n[w]), _packed_keys(_short(pairs_[p], bits)), _packed(pairs_n[p]))
                 for number, (w, p) in enumerate(zip(_ranges(words_, bits), _ranges(pairs_, bits), strict=True))]
         columns = [pa.array(column) for column in zip(*rows, strict=True)]
         return pa.RecordBatch.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], names=["range", "w", "wn", "p", "pn"])
@@ -140,8 +161,8 @@ def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
 
 def _total(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Sum the packed counts of all rows."""
-    keys = np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-    times = np.frombuffer(b"".join(table.column(f"{name}n").to_pylist()), dtype=np.uint32)
+    keys = _joined(_unpacked_keys(table.column(name), kind), kind)
+    times = _joined(_unpacked(table.column(f"{name}n"), np.uint32), np.uint32)
     different, where = np.unique(keys, return_inverse=True)
     return different, np.bincount(where, times, len(different)).astype(np.int64)
 
@@ -168,31 +189,28 @@ def _merge(table: pa.Table) -> pa.Table:
     single, single_times = _total(table, "w", np.uint64)
     segment = filter_segment(*_total(table, "p", np.uint32))
     return pa.table({
-        "range": pa.array([table.column("range")[0].as_py()], pa.int32()), "words": [single.tobytes()],
-        "counts": [single_times.tobytes()], "segment": [segment.tobytes()], "tokens": [int(single_times.sum())],
+        "range": pa.array([table.column("range")[0].as_py()], pa.int32()), "words": [_packed_keys(single)],
+        "counts": [_packed(single_times)], "segment": [segment.tobytes()], "tokens": [int(single_times.sum())],
         "distinct": [len(single)]})
 
 
+_RANGES = "range int, words binary, counts binary, segment binary, tokens long, distinct long"
+
+
 def learn_words(docs: DataFrame, text_bytes: int) -> WordModel:
     """Count the words and pairs of all texts of `docs` (text); null texts count as empty ones.
 
     `text_bytes` is about the size of all texts and decides into how many ranges the
-    counts are split, so that a range fits a task.  Only the filter comes to the driver:
-    some 15 bits for each pair of words, and again for each time its count grows by half.
+    counts are split, so that a range fits a task.  The ranges are stored.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    path = scratch_path(spark, "word-model")
     bits = min(20, max(2, (text_bytes // BLOCK_BYTES).bit_length() + 1))
-    merged = (
-        docs.select("text").mapInArrow(partial(_count, bits=bits), "range int, w binary, wn binary, p binary, pn binary")
-        .groupBy("range").applyInArrow(
-            _merge, "range int, words binary, counts binary, segment binary, tokens long, distinct long").checkpoint()
-    )
-    rows = {row.range: row for row in merged.select("range", "segment", "tokens", "distinct").collect()}
-    segments = [np.frombuffer(rows[r].segment, np.uint8) if r in rows else np.zeros(1, np.uint8) for r in range(1 << bits)]
-    sizes = np.array([8 * len(segment) for segment in segments], dtype=np.int64)
-    return WordModel(
-        np.concatenate(segments), np.cumsum(sizes) - sizes, sizes, bits, sum(r.tokens for r in rows.values()),
-        sum(r.distinct for r in rows.values()), merged.select("range", "words", "counts"))
+    (docs.select("text").mapInArrow(partial(_count, bits=bits), "range int, w binary, wn binary, p binary, pn binary")
+     .groupBy("range").applyInArrow(_merge, _RANGES).write.parquet(path))
+    ranges = spark.read.schema(_RANGES).parquet(path)
+    tokens, distinct = ranges.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return WordModel(bits, tokens or 0, distinct or 0, ranges.select("range", "words", "counts", "segment"))
 
 
 def pair_counts(pairs: np.ndarray, bits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, range_bits: int) -> np.ndarray:
@@ -220,37 +238,46 @@ def score_texts(docs: DataFrame, model: WordModel, text_bytes: int) -> DataFrame
     tokens that the model has seen.  A null text is an empty one, which is just its end.
 
     Texts are dealt to blocks by the hash of their key.  A block asks for the counts of
-    its different words, range by range, and is scored with the answers.
+    its different words and pairs, range by range, and is scored with the answers.
     """
     blocks = max(1, text_bytes // BLOCK_BYTES)
     block: Column = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int")
     docs = docs.select("key", "text", block.alias("block"))
     bits = model.range_bits
     total, distinct = model.tokens, model.distinct
-    shared = docs.sparkSession.sparkContext.broadcast((model.bits, model.starts, model.sizes))
+
+    def different(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        found = [_tokens(part.column("text"))[:2] for batch in texts.to_batches() for part in slices(batch, "text")]
+        pairs = _different([_pairs(tokens, before) for tokens, before in found])
+        return _different([tokens for tokens, _ in found]), pairs
 
     def ask(table: pa.Table) -> pa.Table:
-        found = [np.unique(_tokens(part.column("text"))[0])
-                 for batch in table.to_batches() for part in slices(batch, "text")]
-        needed = np.unique(np.concatenate(found))
-        parts = [needed[s].tobytes() for s in _ranges(needed, bits)]
+        needed, pairs = different(table)
         number = table.column("block")[0].as_py()
-        return pa.table({"block": pa.array([number] * len(parts), pa.int32()),
-                         "range": pa.array(range(len(parts)), pa.int32()), "words": parts})
+        return pa.table({
+            "block": pa.array([number] * (1 << bits), pa.int32()), "range": pa.array(range(1 << bits), pa.int32()),
+            "words": [_packed_keys(needed[s]) for s in _ranges(needed, bits)],
+            "pairs": [_packed_keys(_short(pairs[s], bits)) for s in _ranges(pairs, bits)]})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys = np.frombuffer(known.column("words")[0].as_py(), np.uint64) if known.num_rows else np.empty(0, np.uint64)
-        times = np.frombuffer(known.column("counts")[0].as_py(), np.int64) if known.num_rows else np.empty(0, np.int64)
-        answers = []
-        for needed in asked.column("words").to_pylist():
-            wanted = np.frombuffer(needed, np.uint64)
-            answers.append(_look_up(wanted, keys, times).tobytes())
-        return pa.table({"block": asked.column("block"), "words": asked.column("words"), "counts": pa.array(answers, pa.binary())})
+        def split(counts: np.ndarray, parts: list[np.ndarray]) -> pa.Array:
+            ends = np.cumsum([len(part) for part in parts], dtype=np.int64)[:-1]
+            return pa.array([_packed(part) for part in np.split(counts.astype(np.int64), ends)][: len(parts)], pa.binary())
+
+        needed, pairs = _unpacked_keys(asked.column("words"), np.uint64), _unpacked_keys(asked.column("pairs"), np.uint32)
+        keys = _joined(_unpacked_keys(known.column("words"), np.uint64), np.uint64)
+        times = _joined(_unpacked(known.column("counts"), np.int64), np.int64)
+        segment = np.frombuffer(known.column("segment")[0].as_py() if known.num_rows else b"\0", np.uint8)
+        inside = _joined(pairs, np.uint32).astype(np.uint64) << _U(32 - bits)  # the segment is the only one here
+        together = pair_counts(inside, segment, np.zeros(1, np.int64), np.array([8 * len(segment)]), bits)
+        return pa.table({"block": asked.column("block"), "range": asked.column("range"),
+                         "words": split(_look_up(_joined(needed, np.uint64), keys, times), needed), "pairs": split(together, pairs)})
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(answers.column("words").to_pylist()), np.uint64)
-        order = np.argsort(keys)
-        keys, times = keys[order], np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int64)[order]
+        answers = answers.sort_by("range")
+        keys, pairs = different(texts)
+        times = _joined(_unpacked(answers.column("words"), np.int64), np.int64)
+        pair_times = _joined(_unpacked(answers.column("pairs"), np.int64), np.int64)
         starts_of_text = _look_up(np.array([END]), keys, times)[0]
         done = []
         for batch in texts.to_batches():
@@ -259,8 +286,8 @@ def score_texts(docs: DataFrame, model: WordModel, text_bytes: int) -> DataFrame
                 count = _look_up(tokens, keys, times)
                 alone = (count + 0.5) / (total + 0.5 * (distinct + 1))
                 context = np.where(before == START, starts_of_text, np.append(0, count[:-1]))
-                different, which = np.unique(_pairs(tokens, before), return_inverse=True)
-                together = np.minimum(pair_counts(different, *shared.value, bits)[which], np.minimum(context, count))
+                own, which = np.unique(_pairs(tokens, before), return_inverse=True)
+                together = np.minimum(_look_up(own, pairs, pair_times)[which], np.minimum(context, count))
                 follows = together / np.maximum(context, 1)
                 mixed = np.where(context > 0, (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * follows, alone)
                 size = part.num_rows
@@ -271,15 +298,21 @@ def score_texts(docs: DataFrame, model: WordModel, text_bytes: int) -> DataFrame
                     "score": np.bincount(text, np.log10(mixed), size)}))
         return pa.Table.from_batches(done, _SCORES)
 
-    asked = docs.groupBy("block").applyInArrow(ask, "block int, range int, words binary")
-    answers = asked.groupBy("range").cogroup(model.counts.groupBy("range")).applyInArrow(
-        answer, "block int, words binary, counts binary")
+    asks = "block int, range int, words binary, pairs binary"
+    asked = docs.groupBy("block").applyInArrow(ask, asks)
+    answers = asked.groupBy("range").cogroup(model.ranges.groupBy("range")).applyInArrow(answer, asks)
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "key long, n_tokens long, n_known long, base_score double, score double")
 
 
+def _different(hashes: list[np.ndarray]) -> np.ndarray:
+    """The different ones of some hashes, ascending."""
+    joined = np.sort(_joined(hashes, np.uint64))
+    return joined[np.append(True, joined[1:] != joined[:-1])[: len(joined)]]
+
+
 def _look_up(wanted: np.ndarray, keys: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Counts of the wanted words among ascending keys; 0 where a word is missing."""
+    """Counts of the wanted hashes among ascending keys; 0 where one is missing."""
     if not len(keys):
         return np.zeros(len(wanted), dtype=np.int64)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

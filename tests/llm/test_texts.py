@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,6 +122,16 @@ def test_word_model_base_score_is_exact_and_follows_known_pairs(spark, odd):
             assert row.score > row.base_score
 
 
+def test_word_model_keeps_its_filter_out_of_the_driver(spark, odd):
+    docs = _keyed(odd)
+    model = language_model.learn_words(docs, 200 << 20)
+    assert all(isinstance(part, int | DataFrame) for part in model)
+    assert model.ranges.count() > 4
+    few = {row.key: row for row in language_model.score_texts(docs, language_model.learn_words(docs, 1000), 1000).collect()}
+    for row in language_model.score_texts(docs, model, 200 << 20).collect():
+        assert row.base_score == pytest.approx(few[row.key].base_score) and row.score == pytest.approx(few[row.key].score)
+
+
 def test_filter_gives_counts_back_within_their_level():
     pairs, counts = mix(np.arange(1, 2001, dtype=np.uint64)) >> np.uint64(2), np.tile([1, 2, 10, 500], 500)
     entered = np.arange(2000) % 5 > 0
