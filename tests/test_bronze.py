@@ -44,3 +44,13 @@ def test_path_numbers_are_unpadded_ints(spark):
     df = spark.createDataFrame([(path("s9", 2024, 1, 2, 3),)], "path string")
     row = with_path_parts(df).first()
     assert (row.year, row.month, row.day, row.hour) == (2024, 1, 2, 3)
+
+
+def test_records_as_structs_hold_the_values_of_the_map(spark):
+    body = '{"sales_data": [{"id": "a", "age": null, "city": 5}, 7, {}]}'
+    files = spark.createDataFrame([(1, "p", body), (2, "q", "no json")], "file_id long, path string, body string")
+    names = ["id", "age", "city", "state"]
+    found = [envelope_records(files, outer=True, fields=fields).select(
+        "file_id", "position", F.col("rec").isNull(), *[F.to_json(F.col("rec").getItem(name)) for name in names]).collect()
+        for fields in ([], names)]
+    assert sorted(map(str, found[0])) == sorted(map(str, found[1])) and len(found[0]) == 4
