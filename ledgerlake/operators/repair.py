@@ -30,11 +30,6 @@ def _only_products(catalog: DataFrame) -> DataFrame:
     return rows.groupBy("product").agg(F.min("row").alias("row"), F.count("*").alias("_n")).where("_n = 1").drop("_n")
 
 
-def _with_values(rec: Column, values: Column) -> Column:
-    """The record with the given values put in; as it was where they are NULL."""
-    return F.coalesce(F.map_concat(F.map_filter(rec, lambda key, _: ~F.map_contains_key(values, key)), values), rec)
-
-
 def repair_records(held: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mend the records of ``held`` (file_id, position, record as JSON text) and judge them again.
 
@@ -65,8 +60,13 @@ def repair_records(held: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataF
     product = F.create_map(*[part for name in columns for part in (F.lit(name), F.col("row")[name].cast("variant"))])
     known_product = F.when((absent("product_name") | absent("unit_price")) & F.col("row").isNotNull(), product)
 
-    mended = _with_values(_with_values(_with_values(as_text, nulls), known_id), known_product)
-    after = with_violations(judged.select("file_id", "position", "record", "before", mended.alias("rec")))
+    # Each step is a column of its own, so that it is worked out once for a record and not for every key.
+    own = ["file_id", "position", "record", "before"]
+    none = F.create_map().cast("map<string,variant>")
+    values = F.map_concat(nulls, F.coalesce(known_id, none), F.coalesce(known_product, none))
+    steps = judged.select(*own, as_text.alias("rec"), values.alias("values"), F.map_keys(values).alias("changed"))
+    kept = F.map_filter("rec", lambda key, _: ~F.array_contains("changed", key))
+    after = with_violations(steps.select(*own, F.map_concat(kept, "values").alias("rec")))
 
     def fields(violations: str) -> Column:
         return F.array_compact(F.transform(violations, lambda v: v["field"]))
