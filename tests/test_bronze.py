@@ -53,4 +53,4 @@ def test_records_as_structs_hold_the_values_of_the_map(spark):
     found = [envelope_records(files, outer=True, fields=fields).select(
         "file_id", "position", F.col("rec").isNull(), *[F.to_json(F.col("rec").getItem(name)) for name in names]).collect()
         for fields in ([], names)]
-    assert sorted(map(str, found[0])) == sorted(map(str, found[1])) and len(found[0]) == 4
+    assert sorted(map(str, map(tuple, found[0]))) == sorted(map(str, map(tuple, found[1]))) and len(found[0]) == 4
