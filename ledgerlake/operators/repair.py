@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.contract import CONTRACT_FIELDS, DECIMAL_FIELDS, INTEGER_FIELDS, NULLABLE_FIELDS
-from ledgerlake.functions.variants import as_object, is_json_null, is_json_number, string_value
+from ledgerlake.functions.variants import as_object, is_json_null, is_json_number, object_fields, string_value
 from ledgerlake.operators.validation import with_violations
 from ledgerlake.sources.bronze import field
 
@@ -41,7 +41,8 @@ def repair_records(held: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataF
     and ``fixed_fields`` and ``open_fields``: fields that broke a rule before and now don't, or still do.
     Elements that are no objects stay as they are.
     """
-    judged = with_violations(held.select("file_id", "position", "record", as_object(F.try_parse_json("record")).alias("rec")))
+    items = held.select("file_id", "position", "record", F.try_parse_json("record").alias("item"))
+    judged = with_violations(items.withColumn("rec", object_fields(F.col("item"), CONTRACT_FIELDS)))
     judged = judged.withColumnRenamed("violations", "before").withColumns({
         "email": record_email(), "product": F.lower(F.trim(string_value(field("product_id"))))})
     judged = judged.join(ids, "email", "left").join(_only_products(catalog), "product", "left")
@@ -50,9 +51,10 @@ def repair_records(held: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataF
         return field(name).isNull() | is_json_null(field(name))
 
     null = F.parse_json(F.lit("null"))
-    as_text = F.transform_values("rec", lambda key, value: F.when(
+    rec = as_object(F.col("item"))
+    as_text = F.transform_values(rec, lambda key, value: F.when(
         key.isin(TEXT_FIELDS) & is_json_number(value), F.to_json(value).cast("variant")).otherwise(value))
-    missing = F.array_except(F.array(*[F.lit(name) for name in sorted(NULLABLE_FIELDS)]), F.map_keys("rec"))
+    missing = F.array_except(F.array(*[F.lit(name) for name in sorted(NULLABLE_FIELDS)]), F.map_keys(rec))
     nulls = F.map_from_arrays(missing, F.transform(missing, lambda _: null))
     known_id = F.when(F.exists("before", lambda v: v["field"] == "id") & F.col("only_id").isNotNull(),
                       F.create_map(F.lit("id"), F.col("only_id").cast("variant")))
@@ -66,12 +68,13 @@ def repair_records(held: DataFrame, ids: DataFrame, catalog: DataFrame) -> DataF
     values = F.map_concat(nulls, F.coalesce(known_id, none), F.coalesce(known_product, none))
     steps = judged.select(*own, as_text.alias("rec"), values.alias("values"), F.map_keys(values).alias("changed"))
     kept = F.map_filter("rec", lambda key, _: ~F.array_contains("changed", key))
-    after = with_violations(steps.select(*own, F.map_concat(kept, "values").alias("rec")))
+    mended = steps.select(*own, F.to_json(F.map_concat(kept, "values")).alias("mended"))
+    after = with_violations(mended.withColumn("rec", object_fields(F.parse_json("mended"), CONTRACT_FIELDS)))
 
     def fields(violations: str) -> Column:
         return F.array_compact(F.transform(violations, lambda v: v["field"]))
 
     return after.select(
-        "file_id", "position", "record", F.to_json("rec").alias("mended"), "violations",
+        "file_id", "position", "record", "mended", "violations",
         F.array_sort(F.array_except(fields("before"), fields("violations"))).alias("fixed_fields"),
         F.array_sort(F.array_intersect(fields("before"), fields("violations"))).alias("open_fields"))
