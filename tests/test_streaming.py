@@ -1,3 +1,4 @@
+import os
 import re
 import tempfile
 
@@ -91,3 +92,14 @@ def test_refresh_reads_only_the_days_that_files_touch(spark):
     assert {(r.day, r.silver_rows) for r in refresher.day_counts().collect()} == {(1, 1), (2, 1), (4, 2), (5, 1)}
     plan = refresher.live_rows(["2024-01-04"])._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"PartitionFilters: \[[^\]]*event_day#\d+ = 2024-01-04", plan)) == plan.count("PartitionFilters") == 2
+
+
+def test_many_small_files_are_one_micro_batch(spark):
+    rows = [(hour, "s1", path("s1", 2024, 1, 11, hour), ts(f"2024-01-11 {hour:02}:10:00"), envelope([record()]))
+            for hour in range(1, 11)]
+    feed, checkpoint = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="ck-")
+    envelopes(spark, rows).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{feed}/a=0")
+    refresher = SilverRefresher(spark, Warehouse(tempfile.mkdtemp(prefix="wh-")))
+    refresher.run(feed, checkpoint)
+    assert refresher.silver_table().count() == 10
+    assert [name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()] == ["0"]
