@@ -80,8 +80,9 @@ def missed_hours_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """Load what covered files give, then catch up on the files that no successful run took in."""
     warehouse = Warehouse(scratch_path(spark, "warehouse"))
     files, log = common.live_files(spark, root), read_table(spark, root, "hourly_runs")
-    runs.load_files(spark, runs.with_coverage(files, log).where("covered"), warehouse)
-    return runs.catch_up(spark, files, log, warehouse)
+    rows = runs.covered_rows(files, log, warehouse)
+    runs.load_files(spark, runs.with_coverage(files, log).where("covered"), warehouse, rows.where("covered"))
+    return runs.catch_up(spark, files, log, warehouse, rows)
 
 
 def inactive_user_erasure(spark: SparkSession, root: str, days: int = 60) -> DataFrame:

@@ -6,9 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs.runs import missed_hours_catch_up
 from ledgerlake.operators.analytics import products_bought_together, user_history
 from ledgerlake.operators.metrics import Rule, map_series, task_health
 from ledgerlake.operators.silver import projected_files, silver_of_files
+from ledgerlake.plans import runs as run_plans
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.plans.runs import catch_up, clean_build, load_files, with_coverage
 from ledgerlake.sources.bronze import mask_secrets, parse_envelopes
@@ -63,6 +65,23 @@ def test_catch_up_rebuilds_touched_days_once(spark):
     assert [tuple(r) for r in catch_up(spark, files, runs, warehouse).collect()] == [(2024, 1, 11, 1, 2, 2, 2, 2)]
 
 
+def test_catch_up_job_builds_silver_rows_once(spark, monkeypatch):
+    root, built = tempfile.mkdtemp(prefix="tables-"), []
+    files = [_file(1, 5, envelope([record(event_ts="2024-01-11 05:10:00")])),
+             _file(2, 8, envelope([record(event_ts="2024-01-11 08:10:00", product_id="P2")]))]
+    envelopes(spark, files).write.parquet(f"{root}/sales_envelopes.parquet")
+    (spark.createDataFrame([("s1", dt.datetime(2024, 1, 11, 6), "success")], "source string, logical_ts timestamp, state string")
+     .write.parquet(f"{root}/hourly_runs.parquet"))
+
+    def counted(*args, **kwargs):
+        built.append(args)
+        return silver_of_files(*args, **kwargs)
+
+    monkeypatch.setattr(run_plans, "silver_of_files", counted)
+    assert [tuple(r) for r in missed_hours_catch_up(spark, root).collect()] == [(2024, 1, 11, 1, 1, 2, 1, 2)]
+    assert len(built) == 1
+
+
 def test_load_in_another_format(spark):
     files = envelopes(spark, [_file(1, 5, envelope([record(), record()]))])
     warehouse = _warehouse("orc")
