metrics_export: try the mapping rules once per name, not once per sample

Symptom: about half of the export's CPU time went into one stage that maps samples to series.
Evidence: with ten times the sf0.1 samples (3.6 million), that stage took 148 of 316 executor CPU seconds in a local run's event log. The compiled rule chain is a method of 22 kB, too long for the JVM to optimise, and it ran for every sample although samples share names.
Fix: hold the five columns in use of the distinct samples, map each name and type once, store that small table and join it. Label maps are no longer held in memory for every sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1185 s, shuffle 4.95 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 38.35 -> 6.02 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 6005 -> 3611 s, shuffle 23.71 -> 18.91 GB, spill 0.94 -> 0.00 GB, read 108.30 -> 35.86 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1472 -> 833 s, shuffle 4.63 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 37.53 -> 6.01 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,12 @@ from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import read_table
 
 
-def mapped_samples(spark: SparkSession, root: str) -> DataFrame:
+def mapped_samples(spark: SparkSession, root: str,
+                   use: Callable[[DataFrame, list[ops.Rule]], DataFrame] = ops.map_series) -> DataFrame:
+    """Every sample once with its series, or what ``use`` makes of the samples and the rules."""
     rules = ops.load_rules(read_table(spark, root, "metric_rules"))
     samples = ops.distinct_samples(read_table(spark, root, "metric_samples"))
-    return ops.map_series(samples, rules)
+    return use(samples, rules)
 
 
 def metric_map(spark: SparkSession, root: str) -> DataFrame:
@@ -54,15 +59,19 @@ def metric_timer_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.timer_quantiles(mapped_samples(spark, root))
 
 
-def publish_metrics(spark: SparkSession, mapped: DataFrame, out: str) -> DataFrame:
-    """Write the hourly series table (partitioned by day) and the unmapped-names report."""
-    mapped = mapped.persist()
+def publish_metrics(spark: SparkSession, samples: DataFrame, rules: list[ops.Rule], out: str) -> DataFrame:
+    """Write the hourly series table (partitioned by day) and the unmapped-names report.
+
+    Only the columns that these need are kept of the samples, which are held as both tables read them.
+    """
+    samples = samples.select("sample_id", "sent_at", "name", "metric_type", "value").persist()
+    mapped = ops.map_by_name(samples, rules, f"{out}/names")
     hourly = ops.hourly_rollup(mapped)
     day = {"year": F.year("hour"), "month": F.month("hour"), "day": F.dayofmonth("hour")}
     (hourly.withColumns(day).hint("rebalance", "year", "month", "day")
      .write.mode("overwrite").partitionBy("year", "month", "day").parquet(f"{out}/series_hourly"))
     ops.unmapped_names(mapped).write.mode("overwrite").parquet(f"{out}/unmapped_names")
-    mapped.unpersist()
+    samples.unpersist()
     stored = spark.read.schema(hourly.schema).parquet(f"{out}/series_hourly")
     return stored.select("hour", "series", "labels", "kind", "samples", "value_sum",
                          "last_value", "q50", "q90", "q99")
@@ -70,7 +79,7 @@ def publish_metrics(spark: SparkSession, mapped: DataFrame, out: str) -> DataFra
 
 def metrics_export(spark: SparkSession, root: str) -> DataFrame:
     """The whole metrics job: hourly per-series table plus unmapped names, both stored."""
-    return publish_metrics(spark, mapped_samples(spark, root), scratch_path(spark, "metrics"))
+    return mapped_samples(spark, root, partial(publish_metrics, spark, out=scratch_path(spark, "metrics")))
 
 
 def task_health_report(spark: SparkSession, root: str) -> DataFrame:

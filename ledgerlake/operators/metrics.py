@@ -10,7 +10,9 @@ seconds.
 
 The rule table is configuration (tens of rows): it is read once on the
 driver, size-checked, and compiled into one chain of JVM column expressions,
-so mapping a sample costs no shuffle and no Python.
+so mapping a sample costs no shuffle and no Python.  The chain is long, and many
+samples share a name: where samples are held anyway, ``map_by_name`` runs it once
+per name.
 """
 
 from __future__ import annotations
@@ -112,6 +114,20 @@ def map_series(samples: DataFrame, rules: list[Rule]) -> DataFrame:
             .drop("_m"))
 
 
+def map_by_name(samples: DataFrame, rules: list[Rule], folder: str) -> DataFrame:
+    """What :func:`map_series` gives, with the rules tried once for each name and type instead of for each sample.
+
+    Samples are read more than once, so they should be held or stored.  The series of all names go
+    to ``folder`` first: Spark then knows their size when it chooses how to join them.
+    """
+    names = map_series(samples.select("name", "metric_type").distinct(), rules)
+    names.write.mode("overwrite").parquet(folder)
+    stored = samples.sparkSession.read.schema(names.schema).parquet(folder)
+    named = stored.withColumnsRenamed({"name": "_name", "metric_type": "_type"})
+    same = F.col("name").eqNullSafe(F.col("_name")) & F.col("metric_type").eqNullSafe(F.col("_type"))
+    return samples.join(named, same).drop("_name", "_type")
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Each sample once (relay resends repeat a whole row with its ``sample_id``)."""
     return samples.dropDuplicates(["sample_id"])

@@ -1,9 +1,11 @@
 import datetime as dt
 import math
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs.metrics import publish_metrics
 from ledgerlake.operators import metrics
 from ledgerlake.operators.quantiles import exact_quantiles
 
@@ -89,3 +91,29 @@ def test_unmapped_names_report(spark):
     df = _samples(spark, [("a.b", "c", 1.0), ("a.b", "c", 1.0), ("e.pool.p", "g", 1.0)])
     out = metrics.unmapped_names(metrics.map_series(df, rules)).collect()
     assert [(r.name, r.series, r.samples) for r in out] == [("a.b", "a_b", 2)]
+
+
+def _odd_samples(spark):
+    return _samples(spark, [
+        ("e.pool.p", "g", 3.0), ("e.pool.p", "g", 7.0), ("e.pool.p", "c", 1.0), (None, "c", 1.0), (None, "c", 2.0),
+        ("e.pool.p", None, 1.0), (None, None, 1.0), ("", "ms", 5.0), ("e.dag.d.duration", "ms", 1000.0),
+        ("e.dag.d.duration", "h", None), ("e.dag.d.duration", "h", float("nan")), ("e.ti.start.d.t", "x", 2.0)])
+
+
+def test_mapping_by_name_gives_every_sample_what_the_rules_give_it(spark):
+    samples, rules = _odd_samples(spark), _rules(spark)
+    samples = samples.unionByName(samples)
+    want = metrics.map_series(samples, rules)
+    folder = tempfile.mkdtemp(prefix="names-")
+    got = metrics.map_by_name(samples, rules, folder).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert spark.read.parquet(folder).count() == samples.select("name", "metric_type").distinct().count() == 9
+
+
+def test_published_tables_equal_those_of_samples_mapped_one_by_one(spark):
+    samples, rules, out = _odd_samples(spark), _rules(spark), tempfile.mkdtemp(prefix="metrics-")
+    got = publish_metrics(spark, samples, rules, out)
+    mapped = metrics.map_series(samples, rules)
+    assert sorted(map(str, got.collect())) == sorted(map(str, metrics.hourly_rollup(mapped).collect()))
+    unmapped = metrics.unmapped_names(mapped)
+    assert sorted(map(str, spark.read.parquet(f"{out}/unmapped_names").collect())) == sorted(map(str, unmapped.collect()))
