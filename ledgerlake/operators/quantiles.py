metrics_export: take group sizes for exact quantiles from the sorted rows

Symptom: exact quantiles read and grouped all timer samples once more, only to count each group.
Evidence: the plan had a second scan, shuffle and join for the counts, and a pivot that shuffled the found values twice.
Fix: sum the counts that each sorted partition has anyway, and turn the found values into columns in one aggregation. Groups with a NULL key are left out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1262 -> 1185 s, shuffle 4.95 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 38.35 -> 6.02 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 6005 -> 3611 s, shuffle 23.71 -> 18.91 GB, spill 0.94 -> 0.00 GB, read 108.30 -> 35.86 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1472 -> 833 s, shuffle 4.63 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 37.53 -> 6.01 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -4,14 +4,17 @@ The value at rank ``ceil(q * n)`` of a group is found from a global range
 partitioned sort.  Range partitioning on ``(group, value, tiebreak)`` spreads
 even a group holding a third of all rows over many tasks.  Each row gets a
 stable index inside its sorted partition; a small table of per-partition,
-per-group counts gives every group's running offset, from which the index of
-each wanted rank follows.  The wanted rows are then fetched by index with an
-equi-join.  Memory per task is that of a sort with spill, whatever the skew.
+per-group counts gives every group's size and running offset, from which the
+index of each wanted rank follows.  The wanted rows are then fetched by index
+with an equi-join.  Memory per task is that of a sort with spill, whatever the
+skew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,31 +26,29 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, tiebreak: st
                     quantiles: Mapping[str, float]) -> DataFrame:
     """Per group of ``keys``: the ``value`` at rank ``ceil(q * n)`` ascending for each quantile.
 
-    ``keys`` must be orderable (no maps).  Returns ``keys`` plus one column
-    per entry of ``quantiles``.
+    ``keys`` must be orderable (no maps); groups with a NULL key are left out.
+    Returns ``keys`` plus one column per entry of ``quantiles``.
     """
     keys = list(keys)
     names = list(quantiles)
     base = df.select(*keys, F.col(value).alias("_v"), F.col(tiebreak).alias("_t"))
     ranks = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(q)).alias("_p"))
                       for name, q in quantiles.items()])
-    targets = (base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .select(*keys, "_n", F.inline(ranks))
-               .select(*keys, "_q",
-                       F.greatest(F.ceil(F.col("_p") * F.col("_n")), F.lit(1)).cast("bigint")
-                       .alias("_r")))
     checkpoint_dir(df.sparkSession)
     layout = (base.repartitionByRange(*keys, "_v", "_t")
               .sortWithinPartitions(*keys, "_v", "_t")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    blocks = layout.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"),
-                                                F.min("_idx").alias("_first"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-    hits = (targets.join(blocks, keys)
+    blocks = (layout.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+              .groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first")))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns({"_before": F.coalesce(F.sum("_c").over(earlier), F.lit(0)),
+                                 "_n": F.sum("_c").over(group)})
+    rank = F.greatest(F.ceil(F.col("_p") * F.col("_n")), F.lit(1)).cast("bigint")
+    hits = (blocks.select("*", F.inline(ranks)).withColumn("_r", rank)
             .where((F.col("_r") > F.col("_before")) & (F.col("_r") <= F.col("_before") + F.col("_c")))
             .select(*keys, "_q", (F.col("_first") + F.col("_r") - F.col("_before") - 1).alias("_idx")))
     found = hits.join(layout.select("_idx", "_v"), "_idx")
-    return found.groupBy(*keys).pivot("_q", names).agg(F.first("_v"))
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in names])

@@ -76,6 +76,15 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
         assert got[g] == want, g
 
 
+def test_exact_quantiles_use_only_the_sorted_rows_and_leave_out_null_keys(spark):
+    folder = tempfile.mkdtemp(prefix="values-") + "/t"
+    rows = [("a", 1, 5.0, 1), ("a", 1, None, 2), ("a", 1, 7.0, 3), ("a", 1, 7.0, 3), ("b", 1, None, 4), (None, 1, 2.0, 5), ("a", None, 3.0, 6)]
+    spark.createDataFrame(rows, "g string, h int, v double, t long").write.parquet(folder)
+    got = exact_quantiles(spark.read.parquet(folder), ["g", "h"], "v", "t", {"low": 0.25, "mid": 0.5, "top": 1.0})
+    assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [("a", 1, None, 5.0, 7.0), ("b", 1, None, None, None)]
+
+
 def test_timer_quantiles_are_sample_values_within_rank_error(spark):
     rules = _rules(spark)
     rows = [("e.dag.d.duration", "ms", float(v)) for v in range(1, 401)]
