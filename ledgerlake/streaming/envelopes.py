@@ -98,8 +98,9 @@ class SilverRefresher:
 
     A micro-batch looks up its own paths in ``files``, which gives the event days that it
     touches: those of its new rows and those of the files it replaces.  Only their partitions of
-    ``rows`` are read to rebuild the silver and gold days.  ``files`` is written last.  So a
-    micro-batch that is repeated finds the same days to do, and rows stored twice count once.
+    ``rows`` are read to rebuild the silver and gold days, and only for earlier rows: the new ones
+    are still in memory and are stored afterwards.  ``files`` is written last.  So a micro-batch
+    that is repeated finds the same days to do, and rows stored twice count once.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse):
@@ -120,37 +121,40 @@ class SilverRefresher:
     def new_files(self, batch: DataFrame) -> DataFrame:
         """Files of a micro-batch that are now the live ones of their paths, with the file each replaces."""
         arrived = current_files(batch).withColumn("path_day", _path_day())
-        known = current_files(self._read("files", FILES, "path_day", _names(arrived, "path_day")))
+        known = current_files(self._read("files", FILES, "path_day", _names(batch.select(_path_day().alias("path_day")), "path_day")))
         known = known.select("path", F.struct("written_at", "file_id").alias("before"), F.col("days").alias("days_before"))
         later = F.col("before").isNull() | (F.struct("written_at", "file_id") > F.col("before"))
         return arrived.join(known, "path", "left").where(later)
 
-    def live_rows(self, days: list[str]) -> DataFrame:
-        """Silver rows of the given event days, from live files alone; other days are not read."""
-        rows = self._read("rows", ROWS, "event_day", days).dropDuplicates(["event_day", "file_id", "position"])
+    def live_rows(self, days: list[str], new: DataFrame | None = None, replaced: DataFrame | None = None) -> DataFrame:
+        """Silver rows of the given event days, from live files alone; other days are not read.
+
+        ``new`` and ``replaced`` are rows of a micro-batch that the state tables don't have yet.
+        """
+        rows = self._read("rows", ROWS, "event_day", days)
         gone = self._read("replaced", "file_id long, event_day string", "event_day", days)
-        return rows.join(gone, ["event_day", "file_id"], "left_anti")
+        rows = rows if new is None else rows.unionByName(new)
+        gone = gone if replaced is None else gone.unionByName(replaced)
+        return rows.dropDuplicates(["event_day", "file_id", "position"]).join(gone, ["event_day", "file_id"], "left_anti")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         files = self.new_files(batch).persist()
         rows = silver_of_files(files, extra=["file_id", "position"]).withColumn("event_day", _day_name(F.col("event_ts"))).persist()
-        self._add(rows, "rows", "event_day")
         replaced = files.select(F.col("before.file_id").alias("file_id"), F.explode("days_before").alias("event_day")).persist()
-        self._add(replaced, "replaced", "event_day")
-
-        filled = _names(rows, "event_day")
-        touched = sorted({*filled, *_names(replaced, "event_day")})
+        touched = sorted({*_names(rows, "event_day"), *_names(replaced, "event_day")})
         if touched:
-            self._rebuild(touched)
+            self._rebuild(touched, rows, replaced)
+        self._add(rows, "rows", "event_day")
+        self._add(replaced, "replaced", "event_day")
         days = rows.groupBy("file_id").agg(F.collect_set("event_day").alias("days"))
         indexed = files.select("file_id", "path", "written_at", "path_day").join(days, "file_id", "left")
         self._add(indexed.withColumn("days", F.coalesce("days", F.array().cast("array<string>"))), "files", "path_day")
         for held in (files, rows, replaced):
             held.unpersist()
 
-    def _rebuild(self, touched: list[str]) -> None:
+    def _rebuild(self, touched: list[str], new: DataFrame, replaced: DataFrame) -> None:
         """Replace the silver and gold partitions of the given days, also of those left without rows."""
-        live = self.live_rows(touched).select(*SILVER_COLUMNS).persist()
+        live = self.live_rows(touched, new, replaced).select(*SILVER_COLUMNS).persist()
         filled = filled_days(live)
         days = [(None,) * 3 if name == "none" else tuple(map(int, name.split("-"))) for name in touched]
         replace_days(live, self.warehouse.silver, days, filled)

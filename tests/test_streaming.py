@@ -2,6 +2,8 @@ import os
 import re
 import tempfile
 
+import pytest
+
 from ledgerlake.operators.silver import SILVER_COLUMNS, build_silver
 from ledgerlake.plans.layout import Warehouse
 from ledgerlake.sources.bronze import current_files, envelope_records
@@ -103,3 +105,21 @@ def test_many_small_files_are_one_micro_batch(spark):
     refresher.run(feed, checkpoint)
     assert refresher.silver_table().count() == 10
     assert [name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()] == ["0"]
+
+
+def test_new_rows_are_not_read_back_and_a_stopped_micro_batch_can_be_repeated(spark, monkeypatch):
+    rows = _rows()
+    refresher = SilverRefresher(spark, Warehouse(tempfile.mkdtemp(prefix="wh-")))
+    refresher.process(envelopes(spark, rows[:2]), 0)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(refresher, "_add", stop)
+        refresher.process(envelopes(spark, rows[2:4]), 1)
+    want = _sorted(build_silver(envelope_records(current_files(envelopes(spark, rows[:4])))))
+    assert _sorted(refresher.silver_table()) == want  # rebuilt before the new rows were stored
+    refresher.process(envelopes(spark, rows[2:4]), 1)
+    assert _sorted(refresher.silver_table()) == want
+    assert _sorted(refresher.live_rows(["2024-01-11", "2024-01-12"])) == want
